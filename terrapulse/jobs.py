@@ -12,8 +12,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from terrapulse.config import DEFAULT_RULES, SWEEP_LOW_THRESHOLDS, SWEEP_MIN_DAYS
-from terrapulse.operators import cleaning, daily, quality, rollups, streaks
+from terrapulse.operators import cleaning, daily, landing, quality, rollups, streaks
 from terrapulse.plans.batch import RawInputs, clean_inputs as _clean_stage, transform
+from terrapulse.plans.full_run import run_pipeline
+from terrapulse.session import fresh_state_dir
 from terrapulse.sources import tables
 
 
@@ -332,3 +334,45 @@ def dashboard_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         rollups.severity_distribution(alerts),
         rollups.first_ten_farms(readings_per_farm(spark, tables_dir)),
     )
+
+
+# Landing files -----------------------------------------------------------------
+
+def landing_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed reading file: lines, distinct ids and whether its header is usable."""
+    return landing.landing_file_profile(
+        tables.load_landing_files(spark, tables_dir), tables.load_readings(spark, tables_dir)
+    )
+
+
+def validated_landing_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean readings from files whose header names every reading column."""
+    return landing.validated_landing_load(
+        tables.load_landing_files(spark, tables_dir), tables.load_readings(spark, tables_dir)
+    ).clean
+
+
+# Whole run ---------------------------------------------------------------------
+
+def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run's summary figures as section, metric and text value."""
+    raw = _raw(spark, tables_dir)
+    metrics = _daily(spark, tables_dir)
+    alerts = streaks.low_moisture_alerts(daily.daily_soil_moisture(metrics), DEFAULT_RULES)
+    return quality.run_summary(
+        quality.source_profile(raw.farms, raw.readings),
+        quality.quality_report(raw.farms, raw.readings),
+        rollups.alert_kpis(alerts),
+        rollups.most_affected_region(alerts),
+        rollups.overall_averages(metrics),
+    )
+
+
+def full_run(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whole batch run writing every output; returns the alerts.
+
+    Outputs go to output_dir, or to a new folder below the session's
+    checkpoint folder when none is given.
+    """
+    target = output_dir or fresh_state_dir(spark, "full_run")
+    return run_pipeline(_raw(spark, tables_dir), target, DEFAULT_RULES)
