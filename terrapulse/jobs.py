@@ -15,6 +15,8 @@ from terrapulse.config import DEFAULT_RULES, SWEEP_LOW_THRESHOLDS, SWEEP_MIN_DAY
 from terrapulse.operators import cleaning, daily, landing, quality, rollups, streaks
 from terrapulse.plans.batch import RawInputs, clean_inputs as _clean_stage, transform
 from terrapulse.plans.full_run import run_pipeline
+from terrapulse.plans.incremental import IncrementalTables, refresh_daily_from_landing
+from terrapulse.streaming.readings import ARRIVAL_ORDER, reading_stream, run_until_caught_up
 from terrapulse.session import fresh_state_dir
 from terrapulse.sources import tables
 
@@ -376,3 +378,52 @@ def full_run(spark: SparkSession, tables_dir: str, output_dir: str | None = None
     """
     target = output_dir or fresh_state_dir(spark, "full_run")
     return run_pipeline(_raw(spark, tables_dir), target, DEFAULT_RULES)
+
+
+# Incremental and streaming ------------------------------------------------------
+
+# Landed files applied per batch by the incremental refresh.
+FILES_PER_BATCH = 8
+
+
+def _incremental_state(spark: SparkSession, tables_dir: str, purpose: str, order) -> IncrementalTables:
+    return IncrementalTables(
+        spark=spark,
+        root=fresh_state_dir(spark, purpose),
+        farms=_clean_farms(spark, tables_dir),
+        order=order,
+    )
+
+
+def incremental_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily metrics maintained by applying landed files batch by batch."""
+    state = _incremental_state(spark, tables_dir, "incremental_daily", ("landed_at", "src_file", "src_line"))
+    refresh_daily_from_landing(
+        state,
+        tables.load_landing_files(spark, tables_dir),
+        tables.load_readings(spark, tables_dir),
+        FILES_PER_BATCH,
+    )
+    return state.daily_metrics()
+
+
+def _streamed_state(spark: SparkSession, tables_dir: str, purpose: str) -> IncrementalTables:
+    state = _incremental_state(spark, tables_dir, purpose, ARRIVAL_ORDER)
+    lines = reading_stream(spark, tables_dir, "sensor_readings.parquet")
+    run_until_caught_up(state, lines, f"{state.root}/stream_checkpoint")
+    return state
+
+
+def streaming_reading_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean readings appended once each as reading lines stream in."""
+    return _streamed_state(spark, tables_dir, "streaming_dedup").clean_readings()
+
+
+def streaming_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily metrics maintained continuously as reading lines stream in."""
+    return _streamed_state(spark, tables_dir, "streaming_daily").daily_metrics()
+
+
+def streaming_low_moisture_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Low moisture alerts maintained continuously as reading lines stream in."""
+    return _streamed_state(spark, tables_dir, "streaming_alerts").alerts()

@@ -56,7 +56,8 @@ def _mean(col: str) -> str:
     return f"CAST(SUM(CAST({col} AS DECIMAL(28,6))) AS DOUBLE) / COUNT({col})"
 
 
-SCAN_CTES = f"""
+def _scan_ctes(readings_from: str) -> str:
+    return f"""
 scan_farms AS (
   SELECT {_nt('farm_id')} AS farm_id, {_nt('region')} AS region, {_nt('crop_type')} AS crop_type,
          CAST(area_hectares AS BIGINT) AS area_hectares, {_nt('owner_name')} AS owner_name,
@@ -66,10 +67,12 @@ scan_readings AS (
   SELECT {_nt('reading_id')} AS reading_id, {_nt('farm_id')} AS farm_id,
          {_nt('sensor_type')} AS sensor_type, {_nt('reading_value')} AS reading_value,
          {_nt('reading_ts')} AS reading_ts, src_file, CAST(src_line AS BIGINT) AS src_line,
-         ingested_at
-  FROM sensor_readings)"""
+         ingested_at, landed_at
+  FROM {readings_from})"""
 
-CLEAN_CTES = SCAN_CTES + f""",
+
+def _clean_ctes(order: str, readings_from: str) -> str:
+    return _scan_ctes(readings_from) + f""",
 dedup_farms AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY farm_id ORDER BY src_file, src_line) AS rn
@@ -80,7 +83,7 @@ clean_farms AS (
   FROM dedup_farms),
 dedup_readings AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY src_file, src_line) AS rn
+    SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY {order}) AS rn
     FROM scan_readings) WHERE rn = 1),
 typed_readings AS (
   SELECT reading_id, farm_id,
@@ -137,15 +140,24 @@ per_farm AS (
   FROM clean_readings WHERE farm_id IS NOT NULL GROUP BY farm_id)"""
 
 
-def _with(body: str, extra: str = "") -> str:
+FILE_ORDER = "src_file, src_line"
+ARRIVAL_ORDER = "ingested_at, src_file, src_line"
+LANDING_ORDER = "landed_at, src_file, src_line"
+_READINGS_WITH_LANDING = (
+    "(SELECT r.*, l.landed_at FROM sensor_readings r "
+    "LEFT JOIN landing_files l ON r.src_file = l.file_name)"
+)
+
+
+def _with(body: str, extra: str = "", order: str = FILE_ORDER) -> str:
     more = f",{extra}" if extra else ""
-    return f"WITH {CLEAN_CTES}{more}\n{body}"
+    return f"WITH {_clean_ctes(order, _READINGS_WITH_LANDING)}{more}\n{body}"
 
 
 SCAN_FARMS_SQL = _with("SELECT * FROM scan_farms")
-SCAN_READINGS_SQL = _with("SELECT * EXCLUDE (ingested_at) FROM scan_readings")
+SCAN_READINGS_SQL = _with("SELECT * EXCLUDE (ingested_at, landed_at) FROM scan_readings")
 DEDUP_FARMS_SQL = _with("SELECT * FROM dedup_farms")
-DEDUP_READINGS_SQL = _with("SELECT * EXCLUDE (ingested_at) FROM dedup_readings")
+DEDUP_READINGS_SQL = _with("SELECT * EXCLUDE (ingested_at, landed_at) FROM dedup_readings")
 RECODE_SENSOR_TYPE_SQL = _with(f"""
 SELECT sensor_type AS raw_sensor_type,
        CASE WHEN {_nt('sensor_type')} = 'SoilM' THEN 'SoilMoisture' ELSE {_nt('sensor_type')} END AS sensor_type,
@@ -314,3 +326,8 @@ flags AS (
   FROM clean_readings c
   LEFT JOIN (SELECT farm_id, region, crop_type, TRUE AS known FROM clean_farms) k
     ON c.farm_id IS NOT DISTINCT FROM k.farm_id)""")
+
+STREAMING_READING_DEDUP_SQL = _with("SELECT * FROM clean_readings", order=ARRIVAL_ORDER)
+STREAMING_DAILY_METRICS_SQL = _with("SELECT * FROM daily", order=ARRIVAL_ORDER)
+STREAMING_LOW_MOISTURE_ALERTS_SQL = _with("SELECT * FROM alerts", order=ARRIVAL_ORDER)
+INCREMENTAL_DAILY_REFRESH_SQL = _with("SELECT * FROM daily", order=LANDING_ORDER)
