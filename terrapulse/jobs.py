@@ -12,7 +12,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from terrapulse.config import DEFAULT_RULES, SWEEP_LOW_THRESHOLDS, SWEEP_MIN_DAYS
-from terrapulse.operators import cleaning, daily, landing, quality, rollups, streaks
+from terrapulse.operators import (
+    anomalies,
+    approx,
+    cleaning,
+    daily,
+    landing,
+    quality,
+    rollups,
+    streaks,
+)
 from terrapulse.plans.batch import RawInputs, clean_inputs as _clean_stage, transform
 from terrapulse.plans.full_run import run_pipeline
 from terrapulse.plans.incremental import IncrementalTables, refresh_daily_from_landing
@@ -427,3 +436,25 @@ def streaming_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_low_moisture_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Low moisture alerts maintained continuously as reading lines stream in."""
     return _streamed_state(spark, tables_dir, "streaming_alerts").alerts()
+
+
+# Approximate profiles and learned anomalies ----------------------------------
+
+def approx_distinct_alert_farms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated farms with alerts and farms reporting clean readings."""
+    return approx.approx_distinct_farms(_alerts(spark, tables_dir), _clean_readings(spark, tables_dir))
+
+
+def approx_top_farms_by_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten farms sending the most clean readings, with their counts."""
+    return approx.approx_top_farms(readings_per_farm(spark, tables_dir))
+
+
+def approx_reading_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentiles of clean values per sensor type."""
+    return approx.approx_reading_quantiles(_clean_readings(spark, tables_dir))
+
+
+def learned_moisture_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Soil farm-days far from the farm's learned robust baseline."""
+    return anomalies.learned_moisture_anomalies(_soil(spark, tables_dir))

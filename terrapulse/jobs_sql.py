@@ -149,9 +149,11 @@ _READINGS_WITH_LANDING = (
 )
 
 
-def _with(body: str, extra: str = "", order: str = FILE_ORDER) -> str:
+def _with(
+    body: str, extra: str = "", order: str = FILE_ORDER, readings_from: str = _READINGS_WITH_LANDING
+) -> str:
     more = f",{extra}" if extra else ""
-    return f"WITH {_clean_ctes(order, _READINGS_WITH_LANDING)}{more}\n{body}"
+    return f"WITH {_clean_ctes(order, readings_from)}{more}\n{body}"
 
 
 SCAN_FARMS_SQL = _with("SELECT * FROM scan_farms")
@@ -331,3 +333,66 @@ STREAMING_READING_DEDUP_SQL = _with("SELECT * FROM clean_readings", order=ARRIVA
 STREAMING_DAILY_METRICS_SQL = _with("SELECT * FROM daily", order=ARRIVAL_ORDER)
 STREAMING_LOW_MOISTURE_ALERTS_SQL = _with("SELECT * FROM alerts", order=ARRIVAL_ORDER)
 INCREMENTAL_DAILY_REFRESH_SQL = _with("SELECT * FROM daily", order=LANDING_ORDER)
+APPROX_TOP_FARMS_BY_READINGS_SQL = _with(
+    "SELECT farm_id, CAST(readings AS DOUBLE) AS readings FROM per_farm "
+    "ORDER BY readings DESC, farm_id LIMIT 10"
+)
+LEARNED_MOISTURE_ANOMALIES_SQL = _with("""
+SELECT farm_id, date, reading_value_mean, baseline_median, baseline_mad,
+       0.6745 * abs(reading_value_mean - baseline_median) / baseline_mad AS anomaly_score,
+       CASE WHEN reading_value_mean < baseline_median THEN 'low' ELSE 'high' END AS direction
+FROM soil JOIN mads USING (farm_id)
+WHERE baseline_mad > 0
+  AND 0.6745 * abs(reading_value_mean - baseline_median) / baseline_mad > 3.5""", extra="""
+medians AS (
+  SELECT farm_id, quantile_cont(reading_value_mean, 0.5) AS baseline_median
+  FROM soil GROUP BY farm_id HAVING COUNT(*) >= 7),
+mads AS (
+  SELECT farm_id, ANY_VALUE(baseline_median) AS baseline_median,
+         quantile_cont(abs(reading_value_mean - baseline_median), 0.5) AS baseline_mad
+  FROM soil JOIN medians USING (farm_id) GROUP BY farm_id)""")
+LANDING_FILE_PROFILE_SQL = _with("""
+SELECT l.file_name, l.landed_at,
+       CAST(COALESCE(p.lines, 0) AS BIGINT) AS lines,
+       CAST(COALESCE(p.reading_ids, 0) AS BIGINT) AS reading_ids,
+       len(list_filter(['reading_id', 'farm_id', 'sensor_type', 'reading_value', 'reading_ts'],
+                       lambda x: NOT list_contains(l.header, x))) = 0 AS header_ok,
+       list_filter(['reading_id', 'farm_id', 'sensor_type', 'reading_value', 'reading_ts'],
+                   lambda x: NOT list_contains(l.header, x)) AS missing_columns
+FROM landing_files l
+LEFT JOIN (SELECT src_file, COUNT(*) AS lines, COUNT(DISTINCT reading_id) AS reading_ids
+           FROM scan_readings GROUP BY src_file) p ON p.src_file = l.file_name
+WHERE l.dataset = 'sensor_readings'""")
+VALIDATED_LANDING_LOAD_SQL = _with(
+    "SELECT * FROM clean_readings",
+    readings_from=(
+        "(SELECT r.*, l.landed_at FROM sensor_readings r JOIN landing_files l "
+        "ON r.src_file = l.file_name WHERE l.dataset = 'sensor_readings' "
+        "AND list_has_all(l.header, ['reading_id', 'farm_id', 'sensor_type', 'reading_value', "
+        "'reading_ts']))"
+    ),
+)
+ALERT_THRESHOLD_SWEEP_SQL = _with("""
+SELECT g.low_threshold, g.min_days,
+       CAST(COUNT(s.farm_id) AS BIGINT) AS alerts,
+       CAST(COUNT(DISTINCT s.farm_id) AS BIGINT) AS farms,
+       CAST(COUNT(s.farm_id) FILTER (WHERE s.mean_moisture < 20) AS BIGINT) AS critical_alerts
+FROM grid g LEFT JOIN sweep_streaks s
+  ON s.low_threshold = g.low_threshold AND s.consecutive_days >= g.min_days
+GROUP BY g.low_threshold, g.min_days""", extra="""
+grid AS (
+  SELECT CAST(t AS DOUBLE) AS low_threshold, CAST(d AS INTEGER) AS min_days
+  FROM (VALUES (25), (30), (35)) a(t), (VALUES (2), (3), (4), (5)) b(d)),
+sweep_low AS (
+  SELECT CAST(t AS DOUBLE) AS low_threshold, farm_id, date, reading_value_mean
+  FROM soil, (VALUES (25), (30), (35)) a(t) WHERE reading_value_mean < t),
+sweep_labelled AS (
+  SELECT *, SUM(CASE WHEN date - prev = 1 THEN 0 ELSE 1 END) OVER (
+           PARTITION BY low_threshold, farm_id ORDER BY date
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS streak_id
+  FROM (SELECT *, lag(date) OVER (PARTITION BY low_threshold, farm_id ORDER BY date) AS prev
+        FROM sweep_low)),
+sweep_streaks AS (
+  SELECT low_threshold, farm_id, COUNT(*) AS consecutive_days,
+         """ + _mean("reading_value_mean") + """ AS mean_moisture
+  FROM sweep_labelled GROUP BY low_threshold, farm_id, streak_id)""")
