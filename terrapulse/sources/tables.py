@@ -88,11 +88,13 @@ def widen(df: DataFrame) -> DataFrame:
     A table stored as a few large row groups scans in a few tasks, leaving
     the per-row parsing that follows on a few cores. Large inputs already
     scan in many partitions and are returned unchanged, so no shuffle is
-    added where it does not pay.
+    added where it does not pay. Rows are spread by a hash of their file
+    position, which is unique per line (no skew) and deterministic, so a
+    retried task sends every row to the same place.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        return df.repartition(slots, *POSITION_COLUMNS)
     return df
 
 
