@@ -336,14 +336,15 @@ def severity_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four dashboard panels as one long table."""
-    metrics = _daily(spark, tables_dir)
+    partials = daily.reading_partials(_clean_readings(spark, tables_dir))
+    metrics = daily.daily_from_partials(partials, _clean_farms(spark, tables_dir))
     soil = daily.daily_soil_moisture(metrics)
     alerts = streaks.low_moisture_alerts(soil, DEFAULT_RULES)
     return rollups.dashboard_data(
         rollups.moisture_by_region(soil),
         rollups.temperature_trend(daily.daily_temperature(metrics)),
         rollups.severity_distribution(alerts),
-        rollups.first_ten_farms(readings_per_farm(spark, tables_dir)),
+        rollups.first_ten_farms(rollups.readings_per_farm_from_partials(partials)),
     )
 
 

@@ -60,10 +60,15 @@ def groupable_readings(enriched: DataFrame) -> DataFrame:
     )
 
 
-def daily_partials(clean_readings: DataFrame) -> DataFrame:
-    """Unrounded daily sums and extremes per farm, day and sensor type."""
+def reading_partials(clean_readings: DataFrame) -> DataFrame:
+    """Unrounded sums, counts and extremes per farm, day and sensor type.
+
+    Covers every clean reading with a farm id, null sensor types included,
+    so per-farm counts can be taken from it as well as daily statistics.
+    It is one row per farm-day-sensor, far smaller than the readings.
+    """
     return (
-        clean_readings.where(F.col("farm_id").isNotNull() & F.col("sensor_type").isNotNull())
+        clean_readings.where(F.col("farm_id").isNotNull())
         .withColumn("date", F.to_date("reading_ts"))
         .groupBy(*DAILY_KEYS)
         .agg(
@@ -83,10 +88,10 @@ def groupable_farms(clean_farms: DataFrame) -> DataFrame:
     ).select("farm_id", "region", "crop_type")
 
 
-def daily_metrics(clean_readings: DataFrame, clean_farms: DataFrame) -> DataFrame:
-    """Rounded daily mean, min, max, sample std and count per farm, day and sensor."""
-    partials = daily_partials(clean_readings)
-    joined = partials.join(groupable_farms(clean_farms), "farm_id", "inner")
+def daily_from_partials(partials: DataFrame, clean_farms: DataFrame) -> DataFrame:
+    """Rounded daily statistics of the partials whose keys are all present."""
+    keyed = partials.where(F.col("sensor_type").isNotNull())
+    joined = keyed.join(groupable_farms(clean_farms), "farm_id", "inner")
     return joined.select(
         "farm_id", "date", "sensor_type", "region", "crop_type",
         round2(mean_from_sum(F.col("_sum"), F.col("reading_value_count"))).alias("reading_value_mean"),
@@ -97,6 +102,11 @@ def daily_metrics(clean_readings: DataFrame, clean_farms: DataFrame) -> DataFram
     )
 
 
+def daily_metrics(clean_readings: DataFrame, clean_farms: DataFrame) -> DataFrame:
+    """Rounded daily mean, min, max, sample std and count per farm, day and sensor."""
+    return daily_from_partials(reading_partials(clean_readings), clean_farms)
+
+
 def daily_for_sensor(daily: DataFrame, sensor_type: str) -> DataFrame:
     return daily.where(F.col("sensor_type") == F.lit(sensor_type))
 

@@ -62,6 +62,13 @@ def readings_per_farm(clean_readings: DataFrame) -> DataFrame:
     )
 
 
+def readings_per_farm_from_partials(partials: DataFrame) -> DataFrame:
+    """Clean readings per farm id, summed from per farm-day-sensor partials."""
+    return partials.groupBy("farm_id").agg(
+        F.sum("reading_value_count").cast("long").alias("readings")
+    )
+
+
 def first_ten_farms(per_farm: DataFrame, n: int = 10) -> DataFrame:
     """The n lowest farm ids in byte order with their counts (not the busiest)."""
     return per_farm.orderBy("farm_id").limit(n)

@@ -1,9 +1,11 @@
 """The whole batch run: load, clean, transform, and write every output.
 
 A malformed start date in a kept farm row fails the run before anything is
-written. The clean readings and the daily table feed several outputs, so
-they are persisted for the run (recomputed from their lineage if an
-executor is lost) and released at the end.
+written. The readings are deduplicated and parsed once; that table feeds the
+quality counters and, through one aggregate per farm, day and sensor type,
+the daily tables and per-farm counts. Only those two are persisted for the
+run (recomputed from lineage if an executor is lost), and the daily
+aggregate is far smaller than the readings.
 """
 
 from __future__ import annotations
@@ -14,9 +16,9 @@ from datetime import datetime
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from terrapulse.config import DEFAULT_RULES, AlertRules
-from terrapulse.operators import cleaning, quality, rollups, streaks
-from terrapulse.plans.batch import CleanInputs, RawInputs, transform
+from terrapulse.config import DEFAULT_RULES, FARM_COLUMNS, READING_COLUMNS, AlertRules
+from terrapulse.operators import cleaning, daily, quality, rollups, streaks
+from terrapulse.plans.batch import RawInputs
 from terrapulse.sources import sinks
 
 
@@ -37,14 +39,14 @@ class RunOutputs:
     def daily_temperature(self) -> str:
         return self.path("daily_temperature.csv")
 
-    @property
-    def alerts_csv(self) -> str:
-        return self.path("low_moisture_alerts.csv")
-
     @property
     def alerts_table(self) -> str:
         return self.path("low_moisture_alerts")
 
+    @property
+    def alerts_csv(self) -> str:
+        return self.path("low_moisture_alerts.csv")
+
     @property
     def alerts_json(self) -> str:
         return self.path("low_moisture_alerts.json")
@@ -82,14 +84,14 @@ def run_pipeline(
 
     cleaning.check_farm_dates(raw.farms)
 
-    readings = cleaning.clean_readings(raw.readings).persist(StorageLevel.MEMORY_AND_DISK)
     farms = cleaning.clean_farms(raw.farms)
-    report = quality.quality_report(raw.farms, raw.readings)
-    clean = CleanInputs(farms=farms, readings=readings, quality_report=report)
-    bundle = transform(clean, rules)
-    daily = bundle.daily_metrics.persist(StorageLevel.MEMORY_AND_DISK)
-    soil = daily.where(daily.sensor_type == "SoilMoisture")
-    temperature = daily.where(daily.sensor_type == "Temperature")
+    readings = raw.readings.select(*READING_COLUMNS, "src_file", "src_line")
+    typed = cleaning.typed_readings(readings, keep_raw=False).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = typed.where(cleaning.is_valid_reading()).select(*READING_COLUMNS)
+    partials = daily.reading_partials(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    metrics = daily.daily_from_partials(partials, farms)
+    soil = daily.daily_soil_moisture(metrics)
+    temperature = daily.daily_temperature(metrics)
     alerts = streaks.low_moisture_alerts(soil, rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sinks.write_csv(soil, out.daily_soil_moisture)
@@ -98,28 +100,28 @@ def run_pipeline(
         sinks.write_csv(alerts, out.alerts_csv)
         sinks.write_json_records(alerts, out.alerts_json)
 
-        profile = quality.source_profile(raw.farms, raw.readings)
+        profile = quality.source_profile(raw.farms.select(*FARM_COLUMNS), readings)
+        report = quality.quality_report_from_typed(raw.farms, readings, typed)
         sinks.write_json_records(quality.lineage_record(profile, report, started), out.lineage)
 
-        per_farm = rollups.readings_per_farm(readings)
         summary = quality.run_summary(
             profile,
             report,
             rollups.alert_kpis(alerts),
             rollups.most_affected_region(alerts),
-            rollups.overall_averages(daily),
+            rollups.overall_averages(metrics),
         )
         sinks.write_table(summary, out.summary)
         dashboard = rollups.dashboard_data(
             rollups.moisture_by_region(soil),
             rollups.temperature_trend(temperature),
             rollups.severity_distribution(alerts),
-            rollups.first_ten_farms(per_farm),
+            rollups.first_ten_farms(rollups.readings_per_farm_from_partials(partials)),
         )
         sinks.write_table(dashboard, out.dashboard)
         sinks.write_table(cleaning.rejected_readings(raw.readings), out.quarantine)
     finally:
-        readings.unpersist()
-        daily.unpersist()
+        typed.unpersist()
+        partials.unpersist()
         alerts.unpersist()
     return raw.readings.sparkSession.read.parquet(out.alerts_table)
