@@ -396,3 +396,49 @@ sweep_streaks AS (
   SELECT low_threshold, farm_id, COUNT(*) AS consecutive_days,
          """ + _mean("reading_value_mean") + """ AS mean_moisture
   FROM sweep_labelled GROUP BY low_threshold, farm_id, streak_id)""")
+_SEVERITY_COUNTS = """
+SELECT severity, alerts,
+       CAST(round_even(CAST(alerts AS DECIMAL(38,0)) * 1000 / SUM(alerts) OVER (), 0) AS DOUBLE) / 10 AS pct
+FROM (SELECT severity, CAST(COUNT(*) AS BIGINT) AS alerts FROM alerts GROUP BY severity)"""
+DASHBOARD_DATA_SQL = _with(f"""
+SELECT 'moisture_by_region' AS chart, region AS label,
+       {_mean('reading_value_mean')} AS amount
+FROM soil GROUP BY region
+UNION ALL
+SELECT 'temperature_trend', strftime(date, '%Y-%m-%d'), {_mean('reading_value_mean')}
+FROM temperature GROUP BY date
+UNION ALL
+SELECT 'severity_distribution', severity, pct FROM ({_SEVERITY_COUNTS})
+UNION ALL
+SELECT 'first_ten_farms', farm_id, CAST(readings AS DOUBLE)
+FROM (SELECT * FROM per_farm ORDER BY farm_id LIMIT 10)""")
+RUN_SUMMARY_SQL = _with(f"""
+SELECT 'data_sources' AS section, 'farms.csv' AS metric, CAST(COUNT(*) AS VARCHAR) AS figure FROM farms
+UNION ALL SELECT 'data_sources', 'sensor_readings.csv', CAST(COUNT(*) AS VARCHAR) FROM sensor_readings
+UNION ALL SELECT 'data_quality', 'duplicates_removed_farms',
+  CAST((SELECT COUNT(*) FROM farms) - (SELECT COUNT(*) FROM dedup_farms) AS VARCHAR)
+UNION ALL SELECT 'data_quality', 'duplicates_removed_sensors',
+  CAST((SELECT COUNT(*) FROM sensor_readings) - (SELECT COUNT(*) FROM dedup_readings) AS VARCHAR)
+UNION ALL SELECT 'data_quality', 'null_values_removed', CAST(COALESCE(SUM(
+    CAST(reading_id IS NULL AS BIGINT) + CAST(farm_id IS NULL AS BIGINT)
+    + CAST(sensor_type IS NULL AS BIGINT) + CAST(reading_value IS NULL AS BIGINT)
+    + CAST(reading_ts IS NULL AS BIGINT)), 0) AS VARCHAR)
+  FROM typed_readings WHERE reading_value IS NULL OR reading_ts IS NULL
+UNION ALL SELECT 'key_insights', m, v FROM (
+  SELECT 'farms_with_alerts' AS m, CAST(COUNT(DISTINCT farm_id) AS VARCHAR) AS v, COUNT(*) AS n FROM alerts
+  UNION ALL SELECT 'total_alerts', CAST(COUNT(*) AS VARCHAR), COUNT(*) FROM alerts
+  UNION ALL SELECT 'critical_alerts', CAST(COUNT(*) FILTER (WHERE severity = 'CRITICAL') AS VARCHAR),
+                   COUNT(*) FROM alerts
+  UNION ALL SELECT 'warning_alerts', CAST(COUNT(*) FILTER (WHERE severity = 'WARNING') AS VARCHAR),
+                   COUNT(*) FROM alerts) WHERE n > 0
+UNION ALL SELECT 'key_insights', m, v FROM (
+  SELECT region, alerts FROM (
+    SELECT region, COUNT(*) AS alerts, MIN(farm_id) AS first_farm FROM alerts GROUP BY region)
+  ORDER BY alerts DESC, first_farm LIMIT 1) top,
+  (VALUES ('most_affected_region'), ('most_affected_region_alerts')) k(m),
+  LATERAL (SELECT CASE WHEN k.m = 'most_affected_region' THEN top.region
+                       ELSE CAST(top.alerts AS VARCHAR) END AS v)
+UNION ALL SELECT 'key_insights', 'avg_soil_moisture', printf('%.2f', {_round2(_mean('reading_value_mean'))})
+  FROM soil HAVING COUNT(*) > 0
+UNION ALL SELECT 'key_insights', 'avg_temperature', printf('%.2f', {_round2(_mean('reading_value_mean'))})
+  FROM temperature HAVING COUNT(*) > 0""")
