@@ -5,11 +5,15 @@ micro-batch) are applied in order to durable tables kept in one state
 folder on shared storage:
 
 - readings/: the first copy of every reading id seen so far, valid or not,
-  partitioned by batch and attempt. It is the memory of seen ids, so a later
-  copy never replaces an earlier one, and the source of the daily table.
+  partitioned by reading date and tagged with its batch and attempt. It is
+  the memory of seen ids, so a later copy never replaces an earlier one, and
+  the source of the daily table.
 - daily/: the daily metrics table, partitioned by date. Each batch recomputes
-  the dates it touches from all committed readings and overwrites just those
-  date partitions, so a group's value always covers every line so far.
+  the dates it touches from the committed readings of those dates only
+  (partition pruning) and overwrites just those date partitions, so a
+  group's value always covers every line so far.
+- attempts/: the dates each attempt touches, written before its readings, so
+  the dates of an attempt that stopped early are known without a scan.
 - alerts/: a snapshot of the low moisture alerts per batch, recomputed from
   the daily soil rows, so runs are extended, split, regraded or withdrawn as
   late data arrive.
@@ -30,6 +34,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -38,9 +43,6 @@ from terrapulse.config import DEFAULT_RULES, READING_COLUMNS, AlertRules
 from terrapulse.operators import cleaning, daily, streaks
 from terrapulse.operators.dedup import first_per_key
 
-STORED_READING_COLUMNS = (*READING_COLUMNS, "date", "valid")
-
-
 @dataclass
 class IncrementalTables:
     """The state folder of one incrementally maintained pipeline."""
@@ -89,15 +91,15 @@ class IncrementalTables:
             return None
         return stored.join(F.broadcast(attempts), ["batch_id", "attempt"], "left_semi")
 
-    def _stale_readings(self) -> DataFrame | None:
-        """Rows written by attempts that never committed."""
-        stored = self._read("readings")
-        if stored is None:
-            return None
+    def _stale_dates(self) -> list:
+        """Dates touched by attempts that never committed (their work is redone)."""
+        tried = self._read("attempts")
+        if tried is None:
+            return []
         attempts = self._committed_attempts()
-        if attempts is None:
-            return stored
-        return stored.join(F.broadcast(attempts), ["batch_id", "attempt"], "left_anti")
+        if attempts is not None:
+            tried = tried.join(F.broadcast(attempts), ["batch_id", "attempt"], "left_anti")
+        return [r.date for r in tried.select(F.explode("dates").alias("date")).distinct().collect()]
 
     def clean_readings(self) -> DataFrame:
         committed = self.committed_readings()
@@ -123,6 +125,12 @@ class IncrementalTables:
 
     # Applying a batch ------------------------------------------------------------
 
+    def _commit(self, batch_id: int, attempt: str, files: Sequence[str]) -> None:
+        """Marks the batch as applied; until this row exists its work is ignored."""
+        self.spark.createDataFrame(
+            [(batch_id, attempt, list(files))], "batch_id long, attempt string, files array<string>"
+        ).write.mode("append").parquet(self._path("log"))
+
     def apply(self, batch_id: int, lines: DataFrame, files: Sequence[str] = ()) -> bool:
         """Applies one batch of scanned reading lines; False when it was already committed.
 
@@ -138,36 +146,46 @@ class IncrementalTables:
         )
         prior = self.committed_readings()
         if prior is not None:
+            # Committed ids are first narrowed to those in this batch: a semi
+            # join whose small side (the batch's ids) the optimizer can
+            # broadcast, so the committed side is scanned and filtered
+            # rather than shuffled. The anti join then works on batch-sized
+            # inputs only.
+            batch_ids = firsts.select(F.col("reading_id").alias("_id"))
             seen = prior.select(F.col("reading_id").alias("_seen"))
-            firsts = firsts.join(seen, firsts["reading_id"].eqNullSafe(seen["_seen"]), "left_anti")
+            hits = seen.join(batch_ids, seen["_seen"].eqNullSafe(batch_ids["_id"]), "left_semi")
+            firsts = firsts.join(hits, firsts["reading_id"].eqNullSafe(hits["_seen"]), "left_anti")
         new = firsts.select(
             *READING_COLUMNS,
             F.to_date("reading_ts").alias("date"),
             cleaning.is_valid_reading().alias("valid"),
             F.lit(batch_id).cast("long").alias("batch_id"),
             F.lit(attempt).alias("attempt"),
-        )
-        new.write.mode("append").partitionBy("batch_id", "attempt").parquet(self._path("readings"))
-
-        written = self._read("readings").where(
-            (F.col("batch_id") == batch_id) & (F.col("attempt") == attempt)
-        )
-        touched = written.where("valid").select("date")
-        stale = self._stale_readings()
-        if stale is not None:
-            touched = touched.unionByName(stale.where("valid").select("date"))
-        touched = touched.distinct()
-
-        current = self.committed_readings()
-        current = written if current is None else current.unionByName(written)
-        affected = current.where("valid").join(F.broadcast(touched), "date", "left_semi")
-        refreshed = daily.daily_metrics(affected.select(*READING_COLUMNS), self.farms)
-        (
-            refreshed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(self._path("daily"))
-        )
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # Dates are calendar days, so the list is bounded by the span of
+            # the data whatever the batch size.
+            dates = [r.date for r in new.where("valid").select("date").distinct().collect()]
+            self.spark.createDataFrame(
+                [(batch_id, attempt, dates)], "batch_id long, attempt string, dates array<date>"
+            ).write.mode("append").parquet(self._path("attempts"))
+            touched = sorted(set(dates) | set(self._stale_dates()))
+            committed = self.committed_readings()
+            new.write.mode("append").partitionBy("date").parquet(self._path("readings"))
+
+            affected = new.where("valid")
+            if committed is not None:
+                affected = committed.where("valid").unionByName(affected)
+            affected = affected.where(F.col("date").isin(touched))
+            refreshed = daily.daily_metrics(affected.select(*READING_COLUMNS), self.farms)
+            (
+                refreshed.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("date")
+                .parquet(self._path("daily"))
+            )
+        finally:
+            new.unpersist()
 
         soil = daily.daily_soil_moisture(self.daily_metrics())
         (
@@ -179,9 +197,7 @@ class IncrementalTables:
             .parquet(self._path("alerts"))
         )
 
-        self.spark.createDataFrame(
-            [(batch_id, attempt, list(files))], "batch_id long, attempt string, files array<string>"
-        ).write.mode("append").parquet(self._path("log"))
+        self._commit(batch_id, attempt, files)
         return True
 
 
@@ -224,7 +240,9 @@ def refresh_daily_from_landing(
 
     Lines take their file's landed_at, so the first copy of a reading is the
     one first in landed_at, src_file, src_line order. max_batches stops after
-    that many batches (a later call resumes).
+    that many batches (a later call resumes). A batch's file names (at most
+    files_per_batch of them) are pushed into the scan as a filter, so the
+    readings are not read whole for every batch.
     """
     batches = file_batches(landing_files, files_per_batch).persist()
     try:
@@ -236,7 +254,7 @@ def refresh_daily_from_landing(
                 break
             these = batches.where(F.col("batch_id") == batch_id).select("file_name", "landed_at")
             names = [r.file_name for r in these.select("file_name").collect()]
-            lines = raw_lines.join(
+            lines = raw_lines.where(F.col("src_file").isin(names)).join(
                 F.broadcast(these.withColumnRenamed("file_name", "src_file")), "src_file", "inner"
             )
             state.apply(batch_id, lines, names)

@@ -72,3 +72,37 @@ def test_stream_in_several_micro_batches_with_restart(spark, data_root, scratch)
                 duckdb_rows(folder, jobs_sql.STREAMING_LOW_MOISTURE_ALERTS_SQL)) is None
     assert diff(spark_rows(restarted.clean_readings()),
                 duckdb_rows(folder, jobs_sql.STREAMING_READING_DEDUP_SQL)) is None
+
+
+class _StopsBeforeCommit(IncrementalTables):
+    """Fails the first commit, as if the job were stopped right before it."""
+
+    stopped = False
+
+    def _commit(self, batch_id, attempt, files):
+        if not type(self).stopped:
+            type(self).stopped = True
+            raise RuntimeError("stopped before commit")
+        super()._commit(batch_id, attempt, files)
+
+
+def test_attempt_stopped_before_commit_is_redone(spark, data_root, scratch):
+    import pytest
+
+    folder = f"{data_root}/sf0.001"
+    root = f"{scratch}/stopped/{uuid.uuid4().hex}"
+    order = ("landed_at", "src_file", "src_line")
+    landing = tables.load_landing_files(spark, folder)
+    lines = tables.load_readings(spark, folder)
+    farms = cleaning.clean_farms(tables.load_farms(spark, folder))
+    first = _StopsBeforeCommit(spark=spark, root=root, farms=farms, order=order)
+    with pytest.raises(RuntimeError):
+        refresh_daily_from_landing(first, landing, lines, 1)
+    assert first.last_batch() == -1
+    # The stopped attempt left readings and daily rows behind; the restart
+    # ignores its readings and recomputes the dates it touched.
+    restarted = _state(spark, folder, root, order)
+    refresh_daily_from_landing(restarted, landing, lines, 1)
+    expected = duckdb_rows(folder, jobs_sql.INCREMENTAL_DAILY_REFRESH_SQL)
+    assert diff(spark_rows(restarted.daily_metrics()), expected) is None
+    assert restarted.clean_readings().count() == len(duckdb_rows(folder, jobs_sql.CLEAN_READINGS_SQL)[1])
