@@ -12,8 +12,20 @@ from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headered CSV, written even when the table is empty."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Headered CSV, written even when the table is empty.
+
+    Text is written exactly: Spark's CSV writer would otherwise trim leading
+    and trailing spaces, and region names such as ' Northvale' are distinct
+    values here.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def with_iso_dates(df: DataFrame) -> DataFrame:
