@@ -126,27 +126,43 @@ def rejected_readings(scanned_readings: DataFrame) -> DataFrame:
     Duplicates are rows that are not first in file order for their
     reading_id; the kept rows that fail parsing are invalid_value,
     invalid_timestamp or invalid_value_and_timestamp.
+
+    Both come from one table of distinct lines with their repeat counts:
+    the first copy per id is taken from it once (parsed on the way), the
+    kept line gives up its extra copies and every other line all of its
+    copies.
     """
-    cols = ["reading_id", "src_file", "src_line", "raw_value", "raw_ts", "reason"]
-    dups = (
-        duplicate_rows(scanned_readings.select(*READING_COLUMNS, *FILE_ORDER), "reading_id")
-        .select(
-            "reading_id", "src_file", "src_line",
-            F.col("reading_value").alias("raw_value"), F.col("reading_ts").alias("raw_ts"),
-            F.lit("duplicate").alias("reason"),
-        )
+    raw = scanned_readings.select(*READING_COLUMNS, *FILE_ORDER)
+    lines = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    kept = typed_readings(lines.drop("_copies")).select(
+        F.col("reading_id").alias("_kid"),
+        F.struct(*FILE_ORDER).alias("_kept"),
+        "reading_value", "reading_ts", "raw_value", "raw_ts", *FILE_ORDER,
     )
-    typed = typed_readings(scanned_readings.select(*READING_COLUMNS, *FILE_ORDER))
     bad_value = F.col("reading_value").isNull()
     bad_ts = F.col("reading_ts").isNull()
-    invalid = typed.where(bad_value | bad_ts).select(
-        "reading_id", "src_file", "src_line", "raw_value", "raw_ts",
+    invalid = kept.where(bad_value | bad_ts).select(
+        F.col("_kid").alias("reading_id"), "src_file", "src_line", "raw_value", "raw_ts",
         F.when(bad_value & bad_ts, "invalid_value_and_timestamp")
         .when(bad_value, "invalid_value")
         .otherwise("invalid_timestamp")
         .alias("reason"),
     )
-    return dups.select(*cols).unionByName(invalid.select(*cols))
+    positions = kept.select("_kid", "_kept")
+    matched = lines.join(positions, lines["reading_id"].eqNullSafe(positions["_kid"]), "inner")
+    dropped = F.col("_copies") - F.when(F.struct(*FILE_ORDER) == F.col("_kept"), 1).otherwise(0)
+    dups = (
+        matched.withColumn("_dropped", dropped)
+        .where(F.col("_dropped") > 0)
+        .select(
+            "reading_id", "src_file", "src_line",
+            F.col("reading_value").alias("raw_value"), F.col("reading_ts").alias("raw_ts"),
+            F.lit("duplicate").alias("reason"),
+            F.explode(F.sequence(F.lit(1), F.col("_dropped").cast("int"))).alias("_n"),
+        )
+        .drop("_n")
+    )
+    return dups.unionByName(invalid)
 
 
 def dropped_farm_rows(scanned_farms: DataFrame) -> DataFrame:
