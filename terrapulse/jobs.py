@@ -419,7 +419,11 @@ def incremental_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _streamed_state(spark: SparkSession, tables_dir: str, purpose: str) -> IncrementalTables:
     state = _incremental_state(spark, tables_dir, purpose, ARRIVAL_ORDER)
-    lines = reading_stream(spark, tables_dir, "sensor_readings.parquet")
+    table = tables.table_path(tables_dir, "sensor_readings")
+    if tables.is_directory(spark, table):
+        lines = reading_stream(spark, table)
+    else:
+        lines = reading_stream(spark, tables_dir, "sensor_readings.parquet")
     run_until_caught_up(state, lines, f"{state.root}/stream_checkpoint")
     return state
 
