@@ -27,7 +27,23 @@ from terrapulse.plans.full_run import run_pipeline
 from terrapulse.plans.incremental import IncrementalTables, refresh_daily_from_landing
 from terrapulse.streaming.readings import ARRIVAL_ORDER, reading_stream, run_until_caught_up
 from terrapulse.session import fresh_state_dir
-from terrapulse.sources import tables
+from terrapulse.sources import sinks, tables
+
+
+def _written(df: DataFrame, output_dir: str | None, name: str, fmt: str = "parquet") -> DataFrame:
+    """Writes a job's table (Parquet or JSON records) and returns it read back.
+
+    The table goes to output_dir, or to a new folder below the session's
+    checkpoint folder. Reading back with the table's own schema keeps
+    column order and types.
+    """
+    spark = df.sparkSession
+    path = output_dir or fresh_state_dir(spark, name)
+    if fmt == "json":
+        sinks.write_json_records(df, path)
+        return spark.read.schema(df.schema).json(path)
+    sinks.write_table(df, path)
+    return spark.read.parquet(path)
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> RawInputs:
@@ -112,9 +128,10 @@ def clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _clean_readings(spark, tables_dir)
 
 
-def rejected_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine: every raw reading row that cleaning removes, with the reason."""
-    return cleaning.rejected_readings(tables.load_readings(spark, tables_dir))
+def rejected_readings(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Quarantine: every raw reading row that cleaning removes, with the reason, written as a table."""
+    rejected = cleaning.rejected_readings(tables.load_readings(spark, tables_dir))
+    return _written(rejected, output_dir, "rejected_readings")
 
 
 def dropped_farm_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,15 +250,21 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_report(raw.farms, raw.readings)
 
 
-def lineage_record(spark: SparkSession, tables_dir: str, execution_timestamp: str | None = None) -> DataFrame:
-    """One lineage record for a run started now (or at the given time)."""
+def lineage_record(
+    spark: SparkSession,
+    tables_dir: str,
+    execution_timestamp: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """One lineage record for a run started now (or at the given time), written as JSON."""
     raw = _raw(spark, tables_dir)
     started = execution_timestamp or datetime.now().isoformat()
-    return quality.lineage_record(
+    record = quality.lineage_record(
         quality.source_profile(raw.farms, raw.readings),
         quality.quality_report(raw.farms, raw.readings),
         started,
     )
+    return _written(record, output_dir, "lineage_record", fmt="json")
 
 
 # Roll-ups ---------------------------------------------------------------------
@@ -334,18 +357,19 @@ def severity_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.severity_distribution(_alerts(spark, tables_dir))
 
 
-def dashboard_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The four dashboard panels as one long table."""
+def dashboard_data(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The four dashboard panels as one long table, written as a table."""
     partials = daily.reading_partials(_clean_readings(spark, tables_dir))
     metrics = daily.daily_from_partials(partials, _clean_farms(spark, tables_dir))
     soil = daily.daily_soil_moisture(metrics)
     alerts = streaks.low_moisture_alerts(soil, DEFAULT_RULES)
-    return rollups.dashboard_data(
+    panels = rollups.dashboard_data(
         rollups.moisture_by_region(soil),
         rollups.temperature_trend(daily.daily_temperature(metrics)),
         rollups.severity_distribution(alerts),
         rollups.first_ten_farms(rollups.readings_per_farm_from_partials(partials)),
     )
+    return _written(panels, output_dir, "dashboard_data")
 
 
 # Landing files -----------------------------------------------------------------
@@ -357,27 +381,38 @@ def landing_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def validated_landing_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean readings from files whose header names every reading column."""
-    return landing.validated_landing_load(
+def validated_landing_load(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean readings from files whose header names every reading column.
+
+    The lines of unusable or unlisted files are written to a quarantine
+    table with their file name, and each unusable file to a report with its
+    missing columns, below output_dir (or a new folder below the checkpoint
+    folder).
+    """
+    load = landing.validated_landing_load(
         tables.load_landing_files(spark, tables_dir), tables.load_readings(spark, tables_dir)
-    ).clean
+    )
+    root = output_dir or fresh_state_dir(spark, "validated_landing_load")
+    sinks.write_table(load.quarantine, f"{root}/quarantined_lines")
+    sinks.write_table(load.invalid_files, f"{root}/invalid_files")
+    return load.clean
 
 
 # Whole run ---------------------------------------------------------------------
 
-def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The run's summary figures as section, metric and text value."""
+def run_summary(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The run's summary figures as section, metric and text value, written as a table."""
     raw = _raw(spark, tables_dir)
     metrics = _daily(spark, tables_dir)
     alerts = streaks.low_moisture_alerts(daily.daily_soil_moisture(metrics), DEFAULT_RULES)
-    return quality.run_summary(
+    summary = quality.run_summary(
         quality.source_profile(raw.farms, raw.readings),
         quality.quality_report(raw.farms, raw.readings),
         rollups.alert_kpis(alerts),
         rollups.most_affected_region(alerts),
         rollups.overall_averages(metrics),
     )
+    return _written(summary, output_dir, "run_summary")
 
 
 def full_run(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
