@@ -431,18 +431,23 @@ def full_run(spark: SparkSession, tables_dir: str, output_dir: str | None = None
 FILES_PER_BATCH = 8
 
 
-def _incremental_state(spark: SparkSession, tables_dir: str, purpose: str, order) -> IncrementalTables:
+def _incremental_state(
+    spark: SparkSession, tables_dir: str, purpose: str, order, maintain_alerts: bool = True
+) -> IncrementalTables:
     return IncrementalTables(
         spark=spark,
         root=fresh_state_dir(spark, purpose),
         farms=_clean_farms(spark, tables_dir),
         order=order,
+        maintain_alerts=maintain_alerts,
     )
 
 
 def incremental_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily metrics maintained by applying landed files batch by batch."""
-    state = _incremental_state(spark, tables_dir, "incremental_daily", ("landed_at", "src_file", "src_line"))
+    state = _incremental_state(
+        spark, tables_dir, "incremental_daily", ("landed_at", "src_file", "src_line"), maintain_alerts=False
+    )
     refresh_daily_from_landing(
         state,
         tables.load_landing_files(spark, tables_dir),

@@ -14,7 +14,7 @@ folder on shared storage:
   group's value always covers every line so far.
 - attempts/: the dates each attempt touches, written before its readings, so
   the dates of an attempt that stopped early are known without a scan.
-- alerts/: a snapshot of the low moisture alerts per batch, recomputed from
+- alerts/: (when maintained) a snapshot of the low moisture alerts per batch, recomputed from
   the daily soil rows, so runs are extended, split, regraded or withdrawn as
   late data arrive.
 - log/: one row per committed batch (batch id, attempt, files). A batch
@@ -52,6 +52,7 @@ class IncrementalTables:
     farms: DataFrame
     order: Sequence[str]
     rules: AlertRules = DEFAULT_RULES
+    maintain_alerts: bool = True
 
     def _path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -171,7 +172,11 @@ class IncrementalTables:
             ).write.mode("append").parquet(self._path("attempts"))
             touched = sorted(set(dates) | set(self._stale_dates()))
             committed = self.committed_readings()
-            new.write.mode("append").partitionBy("date").parquet(self._path("readings"))
+            # Rebalancing by date lets adaptive execution gather each date into
+            # few files and split a date that is too large for one task.
+            new.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(
+                self._path("readings")
+            )
 
             affected = new.where("valid")
             if committed is not None:
@@ -179,7 +184,8 @@ class IncrementalTables:
             affected = affected.where(F.col("date").isin(touched))
             refreshed = daily.daily_metrics(affected.select(*READING_COLUMNS), self.farms)
             (
-                refreshed.write.mode("overwrite")
+                refreshed.hint("rebalance", "date")
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("date")
                 .parquet(self._path("daily"))
@@ -187,15 +193,16 @@ class IncrementalTables:
         finally:
             new.unpersist()
 
-        soil = daily.daily_soil_moisture(self.daily_metrics())
-        (
-            streaks.low_moisture_alerts(soil, self.rules)
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .withColumn("attempt", F.lit(attempt))
-            .write.mode("append")
-            .partitionBy("batch_id", "attempt")
-            .parquet(self._path("alerts"))
-        )
+        if self.maintain_alerts:
+            soil = daily.daily_soil_moisture(self.daily_metrics())
+            (
+                streaks.low_moisture_alerts(soil, self.rules)
+                .withColumn("batch_id", F.lit(batch_id).cast("long"))
+                .withColumn("attempt", F.lit(attempt))
+                .write.mode("append")
+                .partitionBy("batch_id", "attempt")
+                .parquet(self._path("alerts"))
+            )
 
         self._commit(batch_id, attempt, files)
         return True
