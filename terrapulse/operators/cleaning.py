@@ -120,21 +120,24 @@ def clean_readings(scanned_readings: DataFrame, order=FILE_ORDER, keep=()) -> Da
     return typed.where(is_valid_reading()).select(*READING_COLUMNS, *keep)
 
 
-def rejected_readings(scanned_readings: DataFrame) -> DataFrame:
-    """Every raw reading row that cleaning removes, with the reason.
+def distinct_lines(scanned_readings: DataFrame) -> DataFrame:
+    """Distinct raw reading lines with their repeat count in `_copies`.
 
-    Duplicates are rows that are not first in file order for their
-    reading_id; the kept rows that fail parsing are invalid_value,
-    invalid_timestamp or invalid_value_and_timestamp.
-
-    Both come from one table of distinct lines with their repeat counts:
-    the first copy per id is taken from it once (parsed on the way), the
-    kept line gives up its extra copies and every other line all of its
-    copies.
+    Identical repeated lines share a file position, so this is one row per
+    position; the shuffle is on the whole line, which is nearly unique.
     """
     raw = scanned_readings.select(*READING_COLUMNS, *FILE_ORDER)
-    lines = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    kept = typed_readings(lines.drop("_copies")).select(
+    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def kept_from_lines(lines: DataFrame) -> DataFrame:
+    """First copy per reading id among distinct lines, parsed, raw text kept, valid or not."""
+    return typed_readings(lines.drop("_copies"))
+
+
+def rejected_from(lines: DataFrame, kept: DataFrame) -> DataFrame:
+    """Rejected rows from distinct lines and the kept first copies taken from them."""
+    kept = kept.select(
         F.col("reading_id").alias("_kid"),
         F.struct(*FILE_ORDER).alias("_kept"),
         "reading_value", "reading_ts", "raw_value", "raw_ts", *FILE_ORDER,
@@ -165,6 +168,22 @@ def rejected_readings(scanned_readings: DataFrame) -> DataFrame:
     return dups.unionByName(invalid)
 
 
+def rejected_readings(scanned_readings: DataFrame) -> DataFrame:
+    """Every raw reading row that cleaning removes, with the reason.
+
+    Duplicates are rows that are not first in file order for their
+    reading_id; the kept rows that fail parsing are invalid_value,
+    invalid_timestamp or invalid_value_and_timestamp.
+
+    Both come from one table of distinct lines with their repeat counts:
+    the first copy per id is taken from it once (parsed on the way), the
+    kept line gives up its extra copies and every other line all of its
+    copies.
+    """
+    lines = distinct_lines(scanned_readings)
+    return rejected_from(lines, kept_from_lines(lines))
+
+
 def dropped_farm_rows(scanned_farms: DataFrame) -> DataFrame:
     """Registry lines that deduplication drops, with the kept line of the same farm.
 

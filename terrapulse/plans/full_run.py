@@ -1,11 +1,12 @@
 """The whole batch run: load, clean, transform, and write every output.
 
 A malformed start date in a kept farm row fails the run before anything is
-written. The readings are deduplicated and parsed once; that table feeds the
-quality counters and, through one aggregate per farm, day and sensor type,
-the daily tables and per-farm counts. Only those two are persisted for the
-run (recomputed from lineage if an executor is lost), and the daily
-aggregate is far smaller than the readings.
+written. The readings are reduced to distinct lines and deduplicated and
+parsed once; the kept first copies feed the quarantine, the quality counters
+and, through one aggregate per farm, day and sensor type, the daily tables
+and per-farm counts. Only those two are persisted for the run (recomputed
+from lineage if an executor is lost), and the daily aggregate is far
+smaller than the readings.
 """
 
 from __future__ import annotations
@@ -86,7 +87,8 @@ def run_pipeline(
 
     farms = cleaning.clean_farms(raw.farms)
     readings = raw.readings.select(*READING_COLUMNS, "src_file", "src_line")
-    typed = cleaning.typed_readings(readings, keep_raw=False).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = cleaning.distinct_lines(readings)
+    typed = cleaning.kept_from_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     clean = typed.where(cleaning.is_valid_reading()).select(*READING_COLUMNS)
     partials = daily.reading_partials(clean).persist(StorageLevel.MEMORY_AND_DISK)
     metrics = daily.daily_from_partials(partials, farms)
@@ -119,7 +121,7 @@ def run_pipeline(
             rollups.first_ten_farms(rollups.readings_per_farm_from_partials(partials)),
         )
         sinks.write_table(dashboard, out.dashboard)
-        sinks.write_table(cleaning.rejected_readings(raw.readings), out.quarantine)
+        sinks.write_table(cleaning.rejected_from(lines, typed), out.quarantine)
     finally:
         typed.unpersist()
         partials.unpersist()

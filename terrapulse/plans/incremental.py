@@ -14,9 +14,9 @@ folder on shared storage:
   group's value always covers every line so far.
 - attempts/: the dates each attempt touches, written before its readings, so
   the dates of an attempt that stopped early are known without a scan.
-- alerts/: (when maintained) a snapshot of the low moisture alerts per batch, recomputed from
-  the daily soil rows, so runs are extended, split, regraded or withdrawn as
-  late data arrive.
+- alerts/: when maintained, a snapshot of the low moisture alerts per
+  batch, recomputed from the daily soil rows, so runs are extended, split,
+  regraded or withdrawn as late data arrive.
 - log/: one row per committed batch (batch id, attempt, files). A batch
   counts only once its log row is written. Work of an attempt that stopped
   before that is ignored by every reader, and its dates are recomputed by
