@@ -139,9 +139,20 @@ def dropped_farm_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.dropped_farm_rows(tables.load_farms(spark, tables_dir))
 
 
-def clean_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaning stage; returns the clean readings."""
-    return _clean_stage(_raw(spark, tables_dir)).readings
+def clean_inputs(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The cleaning stage; returns the clean readings.
+
+    The stage's clean farms table and its quality counters are written
+    below output_dir (or a new folder below the checkpoint folder); a
+    malformed start date in a kept farm row fails it before that.
+    """
+    raw = _raw(spark, tables_dir)
+    cleaning.check_farm_dates(raw.farms)
+    stage = _clean_stage(raw)
+    root = output_dir or fresh_state_dir(spark, "clean_inputs")
+    sinks.write_table(stage.farms, f"{root}/clean_farms")
+    sinks.write_table(stage.quality_report, f"{root}/quality_report")
+    return stage.readings
 
 
 # Enrichment and daily tables ------------------------------------------------
