@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrapulse.config import DEFAULT_RULES, AlertRules
+from terrapulse.config import DEFAULT_RULES, READING_COLUMNS, AlertRules
 from terrapulse.operators import cleaning, daily, quality, streaks
 from terrapulse.sources import tables
 
@@ -52,11 +52,17 @@ class TransformBundle:
 
 
 def clean_inputs(raw: RawInputs) -> CleanInputs:
-    """Deduplicate and type farms and readings and derive the quality counters."""
+    """Deduplicate and type farms and readings and derive the quality counters.
+
+    Readings are deduplicated and parsed once; the clean readings and the
+    counters both come from those kept first copies.
+    """
+    readings = raw.readings.select(*READING_COLUMNS, "src_file", "src_line")
+    typed = cleaning.typed_readings(readings, keep_raw=False)
     return CleanInputs(
         farms=cleaning.clean_farms(raw.farms),
-        readings=cleaning.clean_readings(raw.readings),
-        quality_report=quality.quality_report(raw.farms, raw.readings),
+        readings=typed.where(cleaning.is_valid_reading()).select(*READING_COLUMNS),
+        quality_report=quality.quality_report_from_typed(raw.farms, readings, typed),
     )
 
 

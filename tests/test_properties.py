@@ -69,6 +69,32 @@ def test_plans_have_no_python_evaluation(spark, data_root, name):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def _unpartitioned_windows(plan: str) -> int:
+    import re
+
+    windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
+    partitioned = [line for line in windows if re.search(r"\], \[[^\]]*\], \[[^\]]*\]$", line)]
+    return len(windows) - len(partitioned)
+
+
+def _executed_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("name", ["low_moisture_alerts", "sorted_daily", "alert_threshold_sweep",
+                                  "streak_id", "rejected_readings"])
+def test_windows_are_partitioned(spark, data_root, name):
+    plan = _executed_plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    assert _unpartitioned_windows(plan) == 0
+
+
+def test_only_the_ranked_top_ten_uses_a_global_window(spark, data_root):
+    # The place numbers are assigned after the limit, over ten rows at most.
+    plan = _executed_plan(jobs.top_farms_by_readings(spark, f"{data_root}/sf0.001"))
+    assert _unpartitioned_windows(plan) == 1
+    assert plan.index("TakeOrderedAndProject") > plan.index("Window")
+
+
 def test_anomalies_match_brute_force(spark, data_root):
     soil = jobs.daily_soil_moisture(spark, f"{data_root}/sf0.01")
     got = {(r.farm_id, r.date): r.anomaly_score for r in anomalies.learned_moisture_anomalies(soil).collect()}
