@@ -174,3 +174,26 @@ def test_bad_kept_farm_date_fails_before_writing(spark, scratch):
     ok = [("A", "North", "Wheat", 10, "Owner", "2020-01-01"), ("A", "North", "Wheat", 10, "Owner", "March 2018")]
     folder = write_tables(spark, f"{scratch}/dupfarm", farm_rows=ok)
     assert jobs.clean_farms(spark, folder).collect()[0].start_date == dt.date(2020, 1, 1)
+
+
+def test_hot_keys_give_whole_correct_results(spark, scratch):
+    """A third of the lines share a null id and a third come from one farm."""
+    from compare import duckdb_rows
+    from fixtures import write_tables
+    from terrapulse import jobs_sql
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(18000):
+        rid = None if i % 3 == 0 else f"R{rng.randrange(9000)}"
+        farm = "A" if i % 3 == 1 else rng.choice(["B", "D", "C", "Z"])
+        day = 1 + (i // 60) % 28
+        value = f"{rng.uniform(5, 40):.2f}" if rng.random() > 0.05 else "bad"
+        rows.append((rid, farm, rng.choice(["SoilMoisture", "SoilM", "Temperature"]), value,
+                     f"{day}/6/2023 {rng.randrange(24)}:{rng.randrange(60)}"))
+    folder = write_tables(spark, f"{scratch}/hot", reading_rows=rows)
+    for name in ("dedup_readings", "clean_readings", "rejected_readings", "daily_metrics",
+                 "low_moisture_alerts", "readings_per_farm", "quality_report"):
+        got = spark_rows(getattr(jobs, name)(spark, folder))
+        want = duckdb_rows(folder, getattr(jobs_sql, f"{name.upper()}_SQL"))
+        assert diff(got, want) is None, name
