@@ -1,8 +1,11 @@
-"""Runnable jobs: one function per published query, each taking (spark, tables_dir).
+"""Runnable jobs: one function per query, each taking (spark, tables_dir).
 
 tables_dir is a folder holding the raw tables as Parquet (farms,
 sensor_readings and landing_files). Every job reads them whole and returns
-a lazy DataFrame; nothing is collected to the driver.
+a DataFrame. Jobs whose result is a stored artefact write it first and
+return what they wrote. No job brings data rows to the driver; the
+incremental and streaming jobs only fetch small control values (a batch's
+file names and the calendar dates it touches).
 """
 
 from __future__ import annotations
