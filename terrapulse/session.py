@@ -28,18 +28,22 @@ def fresh_state_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def builder(app_name: str = "terrapulse", master: str | None = None, shuffle_partitions: int = 8):
+def builder(
+    app_name: str = "terrapulse", master: str | None = None, shuffle_partitions: int | None = 8
+):
     """Session builder with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and shuffle partition counts from the
     sizes it measures at run time, and splits skewed join partitions.
+    shuffle_partitions None leaves the cluster's own setting in place.
     """
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
+    if shuffle_partitions is not None:
+        b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        b.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
