@@ -50,11 +50,12 @@ SENSOR_TYPE_RECODE = {"SoilM": "SoilMoisture"}
 
 SOIL_MOISTURE = "SoilMoisture"
 TEMPERATURE = "Temperature"
+HUMIDITY = "Humidity"
 
 # Substring repair of a known year typo in reading times.
 YEAR_TYPO = ("20023", "2023")
 
-PIPELINE_NAME = "Agriculture Data Platform"
+PIPELINE_NAME = "terrapulse"
 PIPELINE_VERSION = "1.0.0"
 
 # Ordered step labels recorded in lineage.

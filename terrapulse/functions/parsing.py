@@ -70,13 +70,13 @@ def repair_reading_ts_text(c: Column) -> Column:
 # The repaired-text rule as one pattern over the text after the year fix:
 # white space at both ends is stripped and the inner run between date and
 # time may be any Unicode white space.
-_PADDED_TS_PATTERN = r"^(?U)\s*(\d{1,2})/(\d{1,2})/(\d{4})\s+(\d{1,2}):(\d{1,2})\s*$"
+_PADDED_TS_PATTERN = r"^(?U)\s*[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\s+[0-9]{1,2}:[0-9]{1,2}\s*$"
 
 
 def reading_ts_fields(c: Column) -> Column:
     """[day, month, year, hour, minute] of a reading time text, or null when malformed."""
     fixed = F.replace(c, F.lit(YEAR_TYPO[0]), F.lit(YEAR_TYPO[1]))
-    digits = F.regexp_extract_all(fixed, F.lit(r"\d+"), 0).cast("array<int>")
+    digits = F.regexp_extract_all(fixed, F.lit("[0-9]+"), 0).cast("array<int>")
     return F.when(fixed.rlike(_PADDED_TS_PATTERN), digits)
 
 

@@ -14,7 +14,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrapulse.config import DEFAULT_RULES, SWEEP_LOW_THRESHOLDS, SWEEP_MIN_DAYS
+from terrapulse.config import DEFAULT_RULES, HUMIDITY, SWEEP_LOW_THRESHOLDS, SWEEP_MIN_DAYS, AlertRules
 from terrapulse.operators import (
     anomalies,
     approx,
@@ -73,8 +73,8 @@ def _temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.daily_temperature(_daily(spark, tables_dir))
 
 
-def _alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streaks.low_moisture_alerts(_soil(spark, tables_dir), DEFAULT_RULES)
+def _alerts(spark: SparkSession, tables_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
+    return streaks.low_moisture_alerts(_soil(spark, tables_dir), rules)
 
 
 # Sources ---------------------------------------------------------------------
@@ -142,6 +142,11 @@ def dropped_farm_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.dropped_farm_rows(tables.load_farms(spark, tables_dir))
 
 
+def farm_quality_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region, farms kept, farms with a bad date on a dropped line, and farms lacking region or crop."""
+    return cleaning.farm_quality_overview(tables.load_farms(spark, tables_dir))
+
+
 def clean_inputs(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cleaning stage; returns the clean readings.
 
@@ -185,22 +190,36 @@ def daily_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _temperature(spark, tables_dir)
 
 
+def daily_humidity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily humidity statistics per farm and day."""
+    return daily.daily_for_sensor(_daily(spark, tables_dir), HUMIDITY)
+
+
 def sorted_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position of each daily row within its farm and sensor type."""
     return daily.sorted_daily(_daily(spark, tables_dir))
 
 
-def transform_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The transform stage; returns daily soil moisture and temperature rows."""
-    bundle = transform(_clean_stage(_raw(spark, tables_dir)), DEFAULT_RULES)
+def transform_bundle(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, rules: AlertRules = DEFAULT_RULES
+) -> DataFrame:
+    """The transform stage; returns daily soil moisture and temperature rows.
+
+    The merged readings and the alerts are written as tables below output_dir
+    (or a new folder below the checkpoint folder).
+    """
+    bundle = transform(_clean_stage(_raw(spark, tables_dir)), rules)
+    root = output_dir or fresh_state_dir(spark, "transform_bundle")
+    sinks.write_table(bundle.merged, f"{root}/merged_readings")
+    sinks.write_table(bundle.low_moisture_alerts, f"{root}/low_moisture_alerts")
     return bundle.daily_soil_moisture.unionByName(bundle.daily_temperature)
 
 
 # Dry spells and alerts -------------------------------------------------------
 
-def low_moisture_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+def low_moisture_days(spark: SparkSession, tables_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """Daily soil rows below the low threshold."""
-    return streaks.low_moisture_days(_soil(spark, tables_dir), DEFAULT_RULES.low)
+    return streaks.low_moisture_days(_soil(spark, tables_dir), rules.low)
 
 
 def day_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,15 +240,15 @@ def streak_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaks.streak_stats(low_moisture_days(spark, tables_dir)).select(*streaks.STREAK_COLUMNS)
 
 
-def min_streak_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+def min_streak_length(spark: SparkSession, tables_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """Runs long enough to raise an alert."""
-    runs = streaks.streak_stats(low_moisture_days(spark, tables_dir))
-    return streaks.min_streak_length(runs, DEFAULT_RULES.days).select(*streaks.STREAK_COLUMNS)
+    runs = streaks.streak_stats(low_moisture_days(spark, tables_dir, rules))
+    return streaks.min_streak_length(runs, rules.days).select(*streaks.STREAK_COLUMNS)
 
 
-def low_moisture_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One graded alert per maximal run of at least three dry days."""
-    return _alerts(spark, tables_dir)
+def low_moisture_alerts(spark: SparkSession, tables_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
+    """One graded alert per maximal run of dry days, by default at least three."""
+    return _alerts(spark, tables_dir, rules)
 
 
 def alert_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -429,14 +448,23 @@ def run_summary(spark: SparkSession, tables_dir: str, output_dir: str | None = N
     return _written(summary, output_dir, "run_summary")
 
 
-def full_run(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_run(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, rules: AlertRules = DEFAULT_RULES
+) -> DataFrame:
     """Whole batch run writing every output; returns the alerts.
 
     Outputs go to output_dir, or to a new folder below the session's
     checkpoint folder when none is given.
     """
     target = output_dir or fresh_state_dir(spark, "full_run")
-    return run_pipeline(_raw(spark, tables_dir), target, DEFAULT_RULES)
+    return run_pipeline(_raw(spark, tables_dir), target, rules)
+
+
+def run_from_csv(
+    spark: SparkSession, farms: str, readings: str, output_dir: str, rules: AlertRules = DEFAULT_RULES
+) -> DataFrame:
+    """Whole batch run from landed CSV files (files or folders); returns the alerts."""
+    return run_pipeline(RawInputs.load_csv(spark, farms, readings, multiline=True), output_dir, rules)
 
 
 # Incremental and streaming ------------------------------------------------------
@@ -446,21 +474,27 @@ FILES_PER_BATCH = 8
 
 
 def _incremental_state(
-    spark: SparkSession, tables_dir: str, purpose: str, order, maintain_alerts: bool = True
+    spark: SparkSession, tables_dir: str, state_dir: str | None, purpose: str, order,
+    maintain_daily: bool = True, maintain_alerts: bool = False,
 ) -> IncrementalTables:
     return IncrementalTables(
         spark=spark,
-        root=fresh_state_dir(spark, purpose),
-        farms=_clean_farms(spark, tables_dir),
+        root=state_dir or fresh_state_dir(spark, purpose),
+        farms=_clean_farms(spark, tables_dir) if maintain_daily else None,
         order=order,
         maintain_alerts=maintain_alerts,
     )
 
 
-def incremental_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily metrics maintained by applying landed files batch by batch."""
+def incremental_daily_refresh(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Daily metrics maintained by applying landed files batch by batch.
+
+    state_dir names a folder on shared storage that keeps the state between
+    calls: a later call applies only the files that are new. Without it every
+    call starts afresh. The same holds for the streaming jobs.
+    """
     state = _incremental_state(
-        spark, tables_dir, "incremental_daily", ("landed_at", "src_file", "src_line"), maintain_alerts=False
+        spark, tables_dir, state_dir, "incremental_daily", ("landed_at", "src_file", "src_line")
     )
     refresh_daily_from_landing(
         state,
@@ -471,30 +505,32 @@ def incremental_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     return state.daily_metrics()
 
 
-def _streamed_state(spark: SparkSession, tables_dir: str, purpose: str) -> IncrementalTables:
-    state = _incremental_state(spark, tables_dir, purpose, ARRIVAL_ORDER)
+def _caught_up(state: IncrementalTables, tables_dir: str) -> IncrementalTables:
     table = tables.table_path(tables_dir, "sensor_readings")
-    if tables.is_directory(spark, table):
-        lines = reading_stream(spark, table)
+    if tables.is_directory(state.spark, table):
+        lines = reading_stream(state.spark, table)
     else:
-        lines = reading_stream(spark, tables_dir, "sensor_readings.parquet")
+        lines = reading_stream(state.spark, tables_dir, "sensor_readings.parquet")
     run_until_caught_up(state, lines, f"{state.root}/stream_checkpoint")
     return state
 
 
-def streaming_reading_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_reading_dedup(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Clean readings appended once each as reading lines stream in."""
-    return _streamed_state(spark, tables_dir, "streaming_dedup").clean_readings()
+    state = _incremental_state(spark, tables_dir, state_dir, "streaming_dedup", ARRIVAL_ORDER, maintain_daily=False)
+    return _caught_up(state, tables_dir).clean_readings()
 
 
-def streaming_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_daily_metrics(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily metrics maintained continuously as reading lines stream in."""
-    return _streamed_state(spark, tables_dir, "streaming_daily").daily_metrics()
+    state = _incremental_state(spark, tables_dir, state_dir, "streaming_daily", ARRIVAL_ORDER)
+    return _caught_up(state, tables_dir).daily_metrics()
 
 
-def streaming_low_moisture_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_low_moisture_alerts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Low moisture alerts maintained continuously as reading lines stream in."""
-    return _streamed_state(spark, tables_dir, "streaming_alerts").alerts()
+    state = _incremental_state(spark, tables_dir, state_dir, "streaming_alerts", ARRIVAL_ORDER, maintain_alerts=True)
+    return _caught_up(state, tables_dir).alerts()
 
 
 # Approximate profiles and learned anomalies ----------------------------------

@@ -338,27 +338,31 @@ APPROX_TOP_FARMS_BY_READINGS_SQL = _with(
     "ORDER BY readings DESC, farm_id LIMIT 10"
 )
 LEARNED_MOISTURE_ANOMALIES_SQL = _with("""
-SELECT farm_id, date, reading_value_mean, baseline_median, baseline_mad,
-       0.6745 * abs(reading_value_mean - baseline_median) / baseline_mad AS anomaly_score,
+SELECT farm_id, date, reading_value_mean, baseline_median, baseline_deviation,
+       abs(reading_value_mean - baseline_median) / baseline_deviation AS anomaly_score,
        CASE WHEN reading_value_mean < baseline_median THEN 'low' ELSE 'high' END AS direction
-FROM soil JOIN mads USING (farm_id)
-WHERE baseline_mad > 0
-  AND 0.6745 * abs(reading_value_mean - baseline_median) / baseline_mad > 3.5""", extra="""
+FROM soil JOIN baselines USING (farm_id)
+WHERE baseline_deviation > 0 AND abs(reading_value_mean - baseline_median) / baseline_deviation > 3.5""", extra="""
 medians AS (
   SELECT farm_id, quantile_cont(reading_value_mean, 0.5) AS baseline_median
-  FROM soil GROUP BY farm_id HAVING COUNT(*) >= 7),
-mads AS (
-  SELECT farm_id, ANY_VALUE(baseline_median) AS baseline_median,
-         quantile_cont(abs(reading_value_mean - baseline_median), 0.5) AS baseline_mad
-  FROM soil JOIN medians USING (farm_id) GROUP BY farm_id)""")
+  FROM soil GROUP BY farm_id),
+spreads AS (
+  SELECT farm_id, ANY_VALUE(baseline_median) AS baseline_median, COUNT(*) AS days,
+         CASE WHEN quantile_cont(abs(reading_value_mean - baseline_median), 0.5) > 0
+              THEN quantile_cont(abs(reading_value_mean - baseline_median), 0.5) / 0.6745
+              ELSE avg(abs(reading_value_mean - baseline_median)) * 1.2533 END AS own
+  FROM soil JOIN medians USING (farm_id) GROUP BY farm_id),
+baselines AS (
+  SELECT farm_id, baseline_median, (days * own + 7 * (SELECT avg(own) FROM spreads)) / (days + 7) AS baseline_deviation
+  FROM spreads)""")
 LANDING_FILE_PROFILE_SQL = _with("""
 SELECT l.file_name, l.landed_at,
        CAST(COALESCE(p.lines, 0) AS BIGINT) AS lines,
        CAST(COALESCE(p.reading_ids, 0) AS BIGINT) AS reading_ids,
        len(list_filter(['reading_id', 'farm_id', 'sensor_type', 'reading_value', 'reading_ts'],
-                       lambda x: NOT list_contains(l.header, x))) = 0 AS header_ok,
+                       lambda x: NOT COALESCE(list_contains(l.header, x), FALSE))) = 0 AS header_ok,
        list_filter(['reading_id', 'farm_id', 'sensor_type', 'reading_value', 'reading_ts'],
-                   lambda x: NOT list_contains(l.header, x)) AS missing_columns
+                   lambda x: NOT COALESCE(list_contains(l.header, x), FALSE)) AS missing_columns
 FROM landing_files l
 LEFT JOIN (SELECT src_file, COUNT(*) AS lines, COUNT(DISTINCT reading_id) AS reading_ids
            FROM scan_readings GROUP BY src_file) p ON p.src_file = l.file_name

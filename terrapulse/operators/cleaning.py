@@ -207,6 +207,23 @@ def dropped_farm_rows(scanned_farms: DataFrame) -> DataFrame:
     )
 
 
+def farm_quality_overview(scanned_farms: DataFrame) -> DataFrame:
+    """Per region of the kept lines: farms, farms with a bad start date on a dropped line, farms lacking region or crop.
+
+    Regions are told apart exactly; null is one of them. Lines are reduced to
+    one row per farm by a partial aggregation, and no bad date fails the job.
+    """
+    bad = ~iso_date_is_valid(F.col("start_date"))
+    kept = F.min(F.struct(*FILE_ORDER, "region", "crop_type", bad.alias("bad")))
+    farms = scanned_farms.groupBy("farm_id").agg(kept.alias("kept"), F.count_if(bad).alias("bad_lines"))
+    dropped = F.col("bad_lines") > F.col("kept.bad").cast("long")
+    return farms.groupBy("kept.region").agg(
+        F.count("*").alias("farms_kept"),
+        F.count_if(dropped).alias("farms_bad_dropped_date"),
+        F.count_if(F.col("kept.region").isNull() | F.col("kept.crop_type").isNull()).alias("farms_missing_attributes"),
+    )
+
+
 def null_cells_removed(scanned_readings: DataFrame) -> DataFrame:
     """One row: null cells over the five reading columns in rows dropped as invalid."""
     typed = typed_readings(scanned_readings.select(*READING_COLUMNS, *FILE_ORDER), keep_raw=False)

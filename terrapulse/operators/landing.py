@@ -22,7 +22,7 @@ READINGS_DATASET = "sensor_readings"
 def _missing_columns(header: F.Column, required=READING_COLUMNS) -> F.Column:
     """Required names absent from a header array, in the required order."""
     return F.filter(
-        F.array(*[F.lit(c) for c in required]), lambda name: ~F.array_contains(header, name)
+        F.array(*[F.lit(c) for c in required]), lambda name: ~F.coalesce(F.array_contains(header, name), F.lit(False))
     )
 
 

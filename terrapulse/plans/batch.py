@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from terrapulse.config import DEFAULT_RULES, READING_COLUMNS, AlertRules
 from terrapulse.operators import cleaning, daily, quality, streaks
 from terrapulse.sources import tables
+from terrapulse.sources.csv import read_farms_csv, read_readings_csv
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,11 @@ class RawInputs:
             tables.load_readings(spark, tables_dir, keep_arrival),
         )
 
+    @classmethod
+    def load_csv(cls, spark: SparkSession, farms: str, readings: str, **options) -> RawInputs:
+        """Sources from landed CSV files; farms and readings are files or folders."""
+        return cls(read_farms_csv(spark, farms, **options), read_readings_csv(spark, readings, **options))
+
 
 @dataclass(frozen=True)
 class CleanInputs:

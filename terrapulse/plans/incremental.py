@@ -37,19 +37,25 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from terrapulse.config import DEFAULT_RULES, READING_COLUMNS, AlertRules
 from terrapulse.operators import cleaning, daily, streaks
 from terrapulse.operators.dedup import first_per_key
+from terrapulse.sources.tables import path_exists
+
 
 @dataclass
 class IncrementalTables:
-    """The state folder of one incrementally maintained pipeline."""
+    """The state folder of one incrementally maintained pipeline.
+
+    Without farms only the clean readings are maintained. A batch's dates are
+    rewritten in the daily table just before the batch is committed; after a
+    stop in between, the next batch rewrites them.
+    """
 
     spark: SparkSession
     root: str
-    farms: DataFrame
+    farms: DataFrame | None
     order: Sequence[str]
     rules: AlertRules = DEFAULT_RULES
     maintain_alerts: bool = True
@@ -58,10 +64,8 @@ class IncrementalTables:
         return f"{self.root.rstrip('/')}/{name}"
 
     def _read(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._path(name))
-        except AnalysisException:
-            return None
+        path = self._path(name)
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
 
     # Committed state ---------------------------------------------------------
 
@@ -90,7 +94,7 @@ class IncrementalTables:
         attempts = self._committed_attempts()
         if stored is None or attempts is None:
             return None
-        return stored.join(F.broadcast(attempts), ["batch_id", "attempt"], "left_semi")
+        return stored.join(attempts, ["batch_id", "attempt"], "left_semi")
 
     def _stale_dates(self) -> list:
         """Dates touched by attempts that never committed (their work is redone)."""
@@ -99,7 +103,7 @@ class IncrementalTables:
             return []
         attempts = self._committed_attempts()
         if attempts is not None:
-            tried = tried.join(F.broadcast(attempts), ["batch_id", "attempt"], "left_anti")
+            tried = tried.join(attempts, ["batch_id", "attempt"], "left_anti")
         return [r.date for r in tried.select(F.explode("dates").alias("date")).distinct().collect()]
 
     def clean_readings(self) -> DataFrame:
@@ -120,7 +124,7 @@ class IncrementalTables:
         if table is None:
             return self.spark.createDataFrame([], _alert_schema())
         log = self.log().where(F.col("batch_id") == last).select("batch_id", "attempt")
-        return table.join(F.broadcast(log), ["batch_id", "attempt"], "left_semi").select(
+        return table.join(log, ["batch_id", "attempt"], "left_semi").select(
             *streaks.ALERT_COLUMNS
         )
 
@@ -178,6 +182,9 @@ class IncrementalTables:
                 self._path("readings")
             )
 
+            if self.farms is None:
+                self._commit(batch_id, attempt, files)
+                return True
             affected = new.where("valid")
             if committed is not None:
                 affected = committed.where("valid").unionByName(affected)
@@ -224,18 +231,6 @@ def _alert_schema() -> str:
             "avg_moisture double, region string, crop_type string, severity string")
 
 
-def file_batches(landing_files: DataFrame, files_per_batch: int) -> DataFrame:
-    """Landed reading files numbered into batches in landed_at, file_name order."""
-    from pyspark.sql import Window
-
-    ordered = Window.orderBy("landed_at", "file_name")
-    return (
-        landing_files.where(F.col("dataset") == "sensor_readings")
-        .select("file_name", "landed_at")
-        .withColumn("batch_id", ((F.row_number().over(ordered) - 1) / files_per_batch).cast("long"))
-    )
-
-
 def refresh_daily_from_landing(
     state: IncrementalTables,
     landing_files: DataFrame,
@@ -243,29 +238,28 @@ def refresh_daily_from_landing(
     files_per_batch: int = 1,
     max_batches: int | None = None,
 ) -> IncrementalTables:
-    """Applies landed files batch by batch, resuming after the last committed batch.
-
-    Lines take their file's landed_at, so the first copy of a reading is the
-    one first in landed_at, src_file, src_line order. max_batches stops after
-    that many batches (a later call resumes). A batch's file names (at most
+    """Applies every landed reading file that no committed batch has applied yet.
+
+    Files are told by name and taken in landed_at, file_name order, so files
+    that land later, even with an earlier landed_at, and another batch size
+    lose none and repeat none. Lines take their file's landed_at: of copies in
+    one batch the first in landed_at, src_file, src_line order counts, and a
+    reading of an earlier batch is never replaced. max_batches stops after that
+    many batches (a later call resumes). A batch's file names (at most
     files_per_batch of them) are pushed into the scan as a filter, so the
     readings are not read whole for every batch.
     """
-    batches = file_batches(landing_files, files_per_batch).persist()
-    try:
-        top = batches.agg(F.max("batch_id")).first()[0]
-        last = -1 if top is None else int(top)
-        applied = 0
-        for batch_id in range(state.last_batch() + 1, last + 1):
-            if max_batches is not None and applied >= max_batches:
-                break
-            these = batches.where(F.col("batch_id") == batch_id).select("file_name", "landed_at")
-            names = [r.file_name for r in these.select("file_name").collect()]
-            lines = raw_lines.where(F.col("src_file").isin(names)).join(
-                F.broadcast(these.withColumnRenamed("file_name", "src_file")), "src_file", "inner"
-            )
-            state.apply(batch_id, lines, names)
-            applied += 1
-    finally:
-        batches.unpersist()
+    landed = landing_files.where(F.col("dataset") == "sensor_readings").select("file_name", "landed_at")
+    applied = 0
+    while max_batches is None or applied < max_batches:
+        done = state.done_files()
+        waiting = landed if done is None else landed.join(done, "file_name", "left_anti")
+        these = waiting.orderBy("landed_at", "file_name").limit(files_per_batch).collect()
+        if not these:
+            break
+        names = [r.file_name for r in these]
+        times = state.spark.createDataFrame(these, landed.schema).withColumnRenamed("file_name", "src_file")
+        lines = raw_lines.where(F.col("src_file").isin(names)).join(F.broadcast(times), "src_file")
+        state.apply(state.last_batch() + 1, lines, names)
+        applied += 1
     return state

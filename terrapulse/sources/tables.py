@@ -38,6 +38,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hadoop_path).isDirectory()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at a path on any Hadoop-supported file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
@@ -90,24 +96,8 @@ def load_farms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_farms(read_table(spark, tables_dir, "farms"))
 
 
-def widen(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has task slots.
-
-    A table stored as a few large row groups scans in a few tasks, leaving
-    the per-row parsing that follows on a few cores. Large inputs already
-    scan in many partitions and are returned unchanged, so no shuffle is
-    added where it does not pay. Rows are spread by a hash of their file
-    position, which is unique per line (no skew) and deterministic, so a
-    retried task sends every row to the same place.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots, *POSITION_COLUMNS)
-    return df
-
-
 def load_readings(spark: SparkSession, tables_dir: str, keep_arrival: bool = False) -> DataFrame:
-    return widen(scan_readings(read_table(spark, tables_dir, "sensor_readings"), keep_arrival))
+    return scan_readings(read_table(spark, tables_dir, "sensor_readings"), keep_arrival)
 
 
 def load_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:

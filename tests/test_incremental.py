@@ -106,3 +106,25 @@ def test_attempt_stopped_before_commit_is_redone(spark, data_root, scratch):
     expected = duckdb_rows(folder, jobs_sql.INCREMENTAL_DAILY_REFRESH_SQL)
     assert diff(spark_rows(restarted.daily_metrics()), expected) is None
     assert restarted.clean_readings().count() == len(duckdb_rows(folder, jobs_sql.CLEAN_READINGS_SQL)[1])
+
+
+def test_later_files_and_other_batch_sizes_lose_nothing(spark, scratch):
+    """Files are told by name: one that lands late with an early time, and a new batch size, are applied once."""
+    names = ["a.csv", "b.csv", "c.csv", "d.csv", "early.csv", "e.csv"]
+    times = ["2023-06-02", "2023-06-03", "2023-06-04", "2023-06-05", "2023-06-01", "2023-06-06"]
+    landing = spark.createDataFrame(list(zip(names, times)), "file_name string, t string").selectExpr(
+        "file_name", "'sensor_readings' AS dataset", "CAST(t AS TIMESTAMP_NTZ) AS landed_at"
+    )
+    lines = spark.createDataFrame(
+        [(f"R-{n}", "F1", "SoilMoisture", "20", "01/06/2023 08:00", n, 2) for n in names],
+        "reading_id string, farm_id string, sensor_type string, reading_value string, reading_ts string, "
+        "src_file string, src_line long",
+    )
+    root = f"{scratch}/late/{uuid.uuid4().hex}"
+    applied = []
+    for known, size in ((3, 2), (4, 2), (5, 2), (6, 5), (6, 1)):
+        state = IncrementalTables(spark=spark, root=root, farms=None, order=("landed_at", "src_file", "src_line"))
+        refresh_daily_from_landing(state, landing.where(F.col("file_name").isin(names[:known])), lines, size)
+        applied.append(sorted(r.file_name for r in state.done_files().collect()))
+    assert applied == [sorted(names[:n]) for n in (3, 4, 5, 6, 6)]
+    assert sorted(r.reading_id for r in state.clean_readings().collect()) == sorted(f"R-{n}" for n in names)

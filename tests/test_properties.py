@@ -95,25 +95,17 @@ def test_only_the_ranked_top_ten_uses_a_global_window(spark, data_root):
     assert plan.index("TakeOrderedAndProject") > plan.index("Window")
 
 
-def test_anomalies_match_brute_force(spark, data_root):
-    soil = jobs.daily_soil_moisture(spark, f"{data_root}/sf0.01")
-    got = {(r.farm_id, r.date): r.anomaly_score for r in anomalies.learned_moisture_anomalies(soil).collect()}
-    frame = soil.select("farm_id", "date", "reading_value_mean").toPandas()
-    want = {}
-    for farm, days in frame.groupby("farm_id"):
-        if len(days) < anomalies.MIN_DAYS:
-            continue
-        med = days.reading_value_mean.median()
-        mad = (days.reading_value_mean - med).abs().median()
-        if mad == 0:
-            continue
-        for _, row in days.iterrows():
-            z = anomalies.Z_SCALE * abs(row.reading_value_mean - med) / mad
-            if z > anomalies.DEFAULT_THRESHOLD:
-                want[(farm, row.date)] = z
-    assert got.keys() == want.keys()
-    for key, z in want.items():
-        assert got[key] == pytest.approx(z, rel=1e-9)
+def test_anomalies_of_flat_and_short_histories(spark):
+    days = [("flat", d, 40.0) for d in range(1, 20)] + [("flat", 20, 0.0)]
+    days += [("short", 1, 30.0), ("short", 2, 31.0), ("short", 3, 90.0)]
+    days += [("steady", d, 30.0 + d % 3) for d in range(1, 25)]
+    soil = spark.createDataFrame(days, "farm_id string, day int, reading_value_mean double").selectExpr(
+        "farm_id", "make_date(2023, 6, day) AS date", "reading_value_mean"
+    )
+    scored = anomalies.score_days(soil, anomalies.fit_baselines(soil))
+    assert scored.count() == len(days)
+    flagged = {(r.farm_id, r.date.day, r.direction) for r in anomalies.learned_moisture_anomalies(soil).collect()}
+    assert flagged == {("flat", 20, "low"), ("short", 3, "high")}
 
 
 def test_approximate_profiles_within_bounds(spark, data_root):
