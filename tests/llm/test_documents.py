@@ -164,7 +164,7 @@ def test_languages_of_held_out_rows(spark, data_root, docs, empty):
     rows = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held = F.pmod("doc_id", F.lit(4)) == 0
     model = fit_languages(rows, ~held)
-    right, n = identify_language(rows.where(held), model, keep=("lang",)).agg(F.count_if("lang = lang_pred"), F.count("*")).first()
+    right, n = identify_language(rows.where(held), model, keep=("lang",)).agg(F.count_if(F.col("lang") == F.col("lang_pred")), F.count("*")).first()
     assert right >= 0.97 * n
     found = {r.doc_id: (r.lang_pred, r.score) for r in identify_language(docs, model).collect()}
     assert found[0] == found[3] == found[6] == ("und", 0.0) and all(0 <= s <= 1 for _, s in found.values())
