@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from terrapulse.llm.sampling import about
 from terrapulse.llm.schema import extended
+from terrapulse.llm.store import stored
 from terrapulse.llm.words import hash_words, mix, slices, text_bytes, word_spans
 
 #: Texts that the classifier is fitted on: confirmed toxic ones, and unlabelled ones.
@@ -127,7 +128,8 @@ def fit_toxicity(
     prior = n_toxic / n_marked if prior is None else prior
     prior = min(max(prior, 1e-3), 0.5)
     chosen = marked.where((F.col("label") == 1) & about(positives, n_toxic, "id")).select("id")
-    toxic = texts.join(chosen, "id").select("text")
+    # The chosen ids are about as many as positives, so they go to the texts and not the texts to them.
+    toxic = stored(texts.join(F.broadcast(chosen), "id").select("text"), "toxic-examples")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
