@@ -44,9 +44,18 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    groups = simhash_groups(docs, shingle_words=3, max_bits=2)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies, the one with the smallest id; rows without an id come last."""
+    rows = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    groups = simhash_groups(rows, shingle_words=3, max_bits=2, keep=("_row",))
+    own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    firsts = groups.groupBy("group").agg(F.min(own).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    copies = groups.join(firsts, "group").groupBy("doc_id", "_row", own.eqNullSafe(F.col("first")).alias("stays")).agg(F.count("*").alias("n"))
+    copies = stored(copies.withColumnsRenamed({"doc_id": "_id", "_row": "_copy"}), "near-copies")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_row") == F.col("_copy"))
+    # A row that stays may itself be repeated; only such rows are compared whole.
+    once = rows.join(copies.where("not stays or n > 1"), same, "left_anti")
+    repeated = rows.join(copies.where("stays and n > 1"), same, "left_semi").dropDuplicates(["doc_id", "_row"])
+    return once.union(repeated).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

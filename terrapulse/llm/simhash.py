@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrapulse.llm.components import connected_components
+from terrapulse.llm.schema import extended
 from terrapulse.llm.store import stored
 
 SEED = 42
@@ -186,26 +187,30 @@ def simhash_groups(
     shingle_words: int = 3,
     max_bits: int = 2,
     group_rows: int = GROUP_ROWS,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Fingerprint and group of each document: id_col, fingerprint (long), component_id.
+    """Fingerprint and group of each document: id_col, columns named in keep, fingerprint (long), component_id, group.
 
     Documents are linked if their fingerprints differ in max_bits bits or
     fewer; component_id is the smallest id that links reach, the document's own
-    included. Texts without words have fingerprint 0 and are linked like any
+    included. group is one of the fingerprints that links reach, the same for all
+    of them. Texts without words have fingerprint 0 and are linked like any
     other. Rows that share an id are each fingerprinted; a null id stays null
     and names no group unless its group has no other. Other columns are ignored.
     """
+    names = [f"_keep{k}" for k in range(len(keep))]
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(t.as_py(), shingle_words) for t in batch[1]]
-            yield pa.RecordBatch.from_arrays([batch[0], pa.array(found, pa.int64())], ["id", "print"])
+            found = [fingerprint(t.as_py(), shingle_words) for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.int64())], ["id", *names, "print"])
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    found = stored(texts.mapInArrow(prints, "id long, print long"), "fingerprints")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), *[F.col(c).alias(n) for c, n in zip(keep, names)], F.col(text_col).cast("string").alias("text"))
+    found = stored(texts.mapInArrow(prints, extended(texts.drop("text"), "print long")), "fingerprints")
     distinct = found.groupBy("print").agg(F.min("id").alias("first"))
     roots = connected_components(near_fingerprints(distinct.select("print"), max_bits, group_rows))
     placed = distinct.join(roots, F.col("print") == F.col("node"), "left").select("print", "first", F.coalesce("root", "print").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = placed.join(smallest, "root").select("print", "component_id")
-    return found.join(named, "print").select(F.col("id").alias(id_col), F.col("print").alias("fingerprint"), "component_id")
+    named = placed.join(smallest, "root").select("print", "component_id", F.col("root").alias("group"))
+    kept = [F.col(n).alias(c) for c, n in zip(keep, names)]
+    return found.join(named, "print").select(F.col("id").alias(id_col), *kept, F.col("print").alias("fingerprint"), "component_id", "group")

@@ -6,9 +6,21 @@ import pytest
 
 import corpus_pipeline
 
-pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    """Texts made up for the test: repeated rows, rows without an id, and one id for two texts."""
+    a, b, c = (" ".join(f"{x}{k}" for k in range(40)) for x in "abc")
+    rows = [(1, a), (1, a), (1, b), (2, a), (3, b), (None, a), (None, c), (None, c), (4, None), (5, ""), (6, "other words")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, group string").repartition(4)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    assert found == sorted([(1, a), (1, b), (None, c), (4, None), (6, "other words")], key=str)
+
+
+@needs_tokenizers
 def test_pipeline_packs_what_the_stages_keep(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
