@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrapulse.llm.schema import extended
 from terrapulse.llm.store import stored
 from terrapulse.llm.token_cache import DroppedSpaceEncoder
 
@@ -187,19 +186,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, part_rows: int = PART_R
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
     starts = np.searchsorted(plan[:, 0], np.arange(capacity + 2))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, number = batch["length"].to_numpy(), batch["_number"].to_numpy()
-            at = np.empty(length.size, np.int64)
-            for x in np.unique(length):
-                mine, own = length == x, plan[starts[x] : starts[x + 1]]
-                at[mine] = starts[x] + np.searchsorted(own[:, 1], number[mine], "right") - 1
-            arrays = [batch[c] for c in columns]
-            arrays += [pa.array(plan[at, 3] + number - plan[at, 1]), pa.array(plan[at, 4])]
-            yield pa.RecordBatch.from_arrays(arrays, [*columns, "sequence_id", "offset"])
-
-    schema = extended(pieces, "sequence_id long, offset long")
-    return numbered.select(*columns, (F.col("_row") + F.col("_before")).alias("_number")).mapInArrow(place, schema)
+    # Only lengths and numbers go to Python, not the tokens.
+    @F.arrow_udf("struct<sequence_id: bigint, offset: bigint>")
+    def place(lengths: pa.Array, numbers: pa.Array) -> pa.Array:
+        length, number = lengths.to_numpy(), numbers.to_numpy()
+        at = np.empty(length.size, np.int64)
+        for x in np.unique(length):
+            mine, own = length == x, plan[starts[x] : starts[x + 1]]
+            at[mine] = starts[x] + np.searchsorted(own[:, 1], number[mine], "right") - 1
+        return pa.StructArray.from_arrays([pa.array(plan[at, 3] + number - plan[at, 1]), pa.array(plan[at, 4])], ["sequence_id", "offset"])
+
+    placed = numbered.withColumn("_place", place("length", F.col("_row") + F.col("_before")))
+    return placed.select(*columns, "_place.sequence_id", "_place.offset")
 
 
 def pack_documents(
