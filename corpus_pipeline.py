@@ -46,9 +46,11 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row of each group of near copies, the one with the smallest id; rows without an id come last."""
     rows = docs.withColumn("_row", F.xxhash64(*docs.columns))
-    groups = simhash_groups(rows, shingle_words=3, max_bits=2, keep=("_row",))
+    groups = stored(simhash_groups(rows, shingle_words=3, max_bits=2, keep=("_row",)), "copy-groups")
     own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
     firsts = groups.groupBy("group").agg(F.min(own).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Read from a table, so that adaptive execution can split a very large group in the join.
+    firsts = stored(firsts, "first-copies")
     copies = groups.join(firsts, "group").groupBy("doc_id", "_row", own.eqNullSafe(F.col("first")).alias("stays")).agg(F.count("*").alias("n"))
     copies = stored(copies.withColumnsRenamed({"doc_id": "_id", "_row": "_copy"}), "near-copies")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_row") == F.col("_copy"))
