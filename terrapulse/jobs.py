@@ -12,22 +12,40 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-
-from terrapulse.config import DEFAULT_RULES, HUMIDITY, SWEEP_LOW_THRESHOLDS, SWEEP_MIN_DAYS, AlertRules
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from terrapulse.config import (
+    DEFAULT_RULES,
+    FARM_COLUMNS,
+    FARMS_SOURCE_NAME,
+    HUMIDITY,
+    READING_COLUMNS,
+    READINGS_SOURCE_NAME,
+    SENSOR_TYPE_RECODE,
+    SWEEP_LOW_THRESHOLDS,
+    SWEEP_MIN_DAYS,
+    AlertRules,
+)
+from terrapulse.functions.parsing import coerce_numeric as parsed_number
 from terrapulse.operators import (
     anomalies,
     approx,
     cleaning,
     daily,
+    forecast,
+    history,
     landing,
+    profile,
     quality,
     rollups,
     streaks,
+    worklist,
 )
 from terrapulse.plans.batch import RawInputs, clean_inputs as _clean_stage, transform
 from terrapulse.plans.full_run import run_pipeline
 from terrapulse.plans.incremental import IncrementalTables, refresh_daily_from_landing
+from terrapulse.streaming.alert_revisions import AlertRevisionLog
 from terrapulse.streaming.readings import ARRIVAL_ORDER, reading_stream, run_until_caught_up
 from terrapulse.session import fresh_state_dir
 from terrapulse.sources import sinks, tables
@@ -405,6 +423,98 @@ def dashboard_data(spark: SparkSession, tables_dir: str, output_dir: str | None
     return _written(panels, output_dir, "dashboard_data")
 
 
+# Farm history, open alerts and forecasts ---------------------------------------
+
+def farm_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each farm's registered attributes, with the time it was valid."""
+    return history.farm_attribute_history(tables.load_farms(spark, tables_dir), tables.load_landing_files(spark, tables_dir))
+
+
+def readings_with_farm_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean readings with the farm attributes that were valid at their time."""
+    return history.readings_with_history(
+        _clean_readings(spark, tables_dir),
+        farm_attribute_history(spark, tables_dir),
+        history.task_shares(tables.load_readings(spark, tables_dir)),
+    )
+
+
+def _stored_soil(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily soil table, written once for jobs that read it several times."""
+    return _written(_soil(spark, tables_dir), None, "daily_soil")
+
+
+def alert_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts not yet seen to end, numbered from the worst."""
+    soil = _stored_soil(spark, tables_dir)
+    found = worklist.open_alerts(
+        streaks.low_moisture_alerts(soil), soil, cleaning.dedup_farms(tables.load_farms(spark, tables_dir))
+    )
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parted = _written(worklist.range_parts(found, worklist.WORST_FIRST, parts), None, "open_alerts")
+    return worklist.number_rows(parted, worklist.WORST_FIRST, "priority").select(*worklist.WORKLIST_COLUMNS)
+
+
+def regional_dry_land(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region and day, farms and hectares in a dry spell against those reporting."""
+    soil = _stored_soil(spark, tables_dir)
+    farms = cleaning.dedup_farms(tables.load_farms(spark, tables_dir))
+    return worklist.regional_dry_land(streaks.low_moisture_alerts(soil), soil, farms)
+
+
+def moisture_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Soil moisture forecast for tomorrow and, for comparison, for each of the last 30 days."""
+    return forecast.moisture_forecast(_stored_soil(spark, tables_dir))
+
+
+# Monitoring of what arrives ------------------------------------------------------
+
+def quality_by_arrival_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival day, lines that were duplicate, invalid, left out of the daily tables, usable or late."""
+    return quality.quality_by_arrival_day(tables.load_readings(spark, tables_dir, keep_arrival=True), _clean_farms(spark, tables_dir))
+
+
+def column_profile(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Profiles of all input columns: the readings' by month of arrival and overall, from stored daily profiles.
+
+    The daily profiles are written to output_dir, or to a new folder below the
+    checkpoint folder.
+    """
+    readings = tables.load_readings(spark, tables_dir, keep_arrival=True).withColumn("arrival_date", F.to_date("ingested_at"))
+    number = ("reading_value", parsed_number(F.col("reading_value")))
+    per_day = _written(profile.column_sketches(readings, READING_COLUMNS, number, by=("arrival_date",)), output_dir, "daily_profiles")
+    month = F.date_format("arrival_date", "yyyy-MM").alias("span")
+    by_month = profile.merged_profiles(per_day.select("*", month), by=("span",))
+    area = ("area_hectares", F.col("area_hectares").cast("double"))
+    farms = profile.column_sketches(tables.load_farms(spark, tables_dir), FARM_COLUMNS, area)
+    every = F.lit("all")
+    return (
+        profile.described(by_month, READINGS_SOURCE_NAME, F.col("span"))
+        .union(profile.described(profile.merged_profiles(per_day), READINGS_SOURCE_NAME, every))
+        .union(profile.described(farms, FARMS_SOURCE_NAME, every))
+        .where("lines > 0")
+    )
+
+
+def conversion_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How many cells cleaning converts or repairs, counted while the clean readings are written.
+
+    clean_readings and conversion_report are written below output_dir (or a new
+    folder below the checkpoint folder).
+    """
+    root = output_dir or fresh_state_dir(spark, "conversion_report")
+    recoded = F.coalesce(F.col("sensor_type").isin(*SENSOR_TYPE_RECODE), F.lit(False))
+    kept = cleaning.typed_readings(tables.load_readings(spark, tables_dir).withColumn("was_recoded", recoded))
+    seen = Observation("conversions")
+    observed = kept.observe(seen, *quality.conversion_counts(quality.reading_conversions()))
+    sinks.write_table(observed.where(cleaning.is_valid_reading()).select(*READING_COLUMNS), f"{root}/clean_readings")
+    farms = cleaning.dedup_farms(tables.load_farms(spark, tables_dir))
+    starts = farms.agg(*quality.conversion_counts(quality.farm_conversions())).first().asDict()
+    rows = [(*name.split(":"), cells) for name, cells in {**seen.get, **starts}.items()]
+    report = spark.createDataFrame(rows, "column_name string, conversion string, cells bigint")
+    return _written(report, f"{root}/conversion_report", "conversion_report")
+
+
 # Landing files -----------------------------------------------------------------
 
 def landing_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -505,13 +615,13 @@ def incremental_daily_refresh(spark: SparkSession, tables_dir: str, state_dir: s
     return state.daily_metrics()
 
 
-def _caught_up(state: IncrementalTables, tables_dir: str) -> IncrementalTables:
+def _caught_up(state: IncrementalTables, tables_dir: str, after_batch=lambda: None) -> IncrementalTables:
     table = tables.table_path(tables_dir, "sensor_readings")
     if tables.is_directory(state.spark, table):
         lines = reading_stream(state.spark, table)
     else:
         lines = reading_stream(state.spark, tables_dir, "sensor_readings.parquet")
-    run_until_caught_up(state, lines, f"{state.root}/stream_checkpoint")
+    run_until_caught_up(state, lines, f"{state.root}/stream_checkpoint", after_batch)
     return state
 
 
@@ -533,6 +643,21 @@ def streaming_low_moisture_alerts(spark: SparkSession, tables_dir: str, state_di
     return _caught_up(state, tables_dir).alerts()
 
 
+def late_alert_revisions(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, input_ended: bool = True
+) -> DataFrame:
+    """How each week of arriving lines added, extended, split, shortened, regraded or withdrew alerts.
+
+    With a state_dir that later calls go on from, input_ended False leaves the
+    last week open until a line of a later one has arrived.
+    """
+    state = _incremental_state(spark, tables_dir, state_dir, "alert_revisions", ARRIVAL_ORDER)
+    log = AlertRevisionLog(state)
+    _caught_up(state, tables_dir, log.update)
+    log.update(input_ended)
+    return log.revisions()
+
+
 # Approximate profiles and learned anomalies ----------------------------------
 
 def approx_distinct_alert_farms(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -446,3 +446,102 @@ UNION ALL SELECT 'key_insights', 'avg_soil_moisture', printf('%.2f', {_round2(_m
   FROM soil HAVING COUNT(*) > 0
 UNION ALL SELECT 'key_insights', 'avg_temperature', printf('%.2f', {_round2(_mean('reading_value_mean'))})
   FROM temperature HAVING COUNT(*) > 0""")
+
+
+# Farm attributes over time.
+_HISTORY = """
+lines AS (
+  SELECT f.farm_id, l.landed_at AS valid_from, f.region, f.crop_type, f.area_hectares, f.owner_name,
+         row_number() OVER (PARTITION BY f.farm_id, l.landed_at ORDER BY f.src_file, f.src_line) AS rn
+  FROM scan_farms f JOIN landing_files l ON f.src_file = l.file_name WHERE f.farm_id IS NOT NULL),
+compared AS (
+  SELECT *, row_number() OVER w = 1
+         OR (region, crop_type, area_hectares, owner_name) IS DISTINCT FROM
+            (lag(region) OVER w, lag(crop_type) OVER w, lag(area_hectares) OVER w, lag(owner_name) OVER w) AS starts
+  FROM lines WHERE rn = 1 WINDOW w AS (PARTITION BY farm_id ORDER BY valid_from)),
+history AS (
+  SELECT farm_id, valid_from, lead(valid_from) OVER (PARTITION BY farm_id ORDER BY valid_from) AS valid_to,
+         region, crop_type, area_hectares, owner_name
+  FROM compared WHERE starts)"""
+FARM_ATTRIBUTE_HISTORY_SQL = _with("SELECT * FROM history", extra=_HISTORY)
+READINGS_WITH_FARM_HISTORY_SQL = _with("""
+SELECT c.*, h.valid_from, h.region, h.crop_type, h.area_hectares, h.owner_name
+FROM clean_readings c LEFT JOIN history h
+  ON c.farm_id = h.farm_id AND h.valid_from <= c.reading_ts AND (h.valid_to > c.reading_ts OR h.valid_to IS NULL)""", extra=_HISTORY)
+ALERT_WORKLIST_SQL = _with("""
+SELECT row_number() OVER (ORDER BY severity, avg_moisture, a.farm_id) AS priority, a.farm_id, a.region, a.crop_type,
+       f.area_hectares, a.start_date, a.end_date, consecutive_days, avg_moisture, severity
+FROM alerts a JOIN (SELECT farm_id, MAX(date) AS latest FROM soil GROUP BY farm_id) l
+  ON a.farm_id = l.farm_id AND a.end_date = l.latest
+LEFT JOIN dedup_farms f ON a.farm_id = f.farm_id""")
+REGIONAL_DRY_LAND_SQL = _with("""
+SELECT s.region, s.date, COUNT(*) AS farms_reporting, COUNT(a.farm_id) AS farms_dry,
+       COUNT(*) FILTER (a.severity = 'CRITICAL') AS farms_critical,
+       CAST(COALESCE(SUM(f.area_hectares), 0) AS BIGINT) AS hectares_reporting,
+       CAST(COALESCE(SUM(f.area_hectares) FILTER (a.farm_id IS NOT NULL), 0) AS BIGINT) AS hectares_dry
+FROM soil s LEFT JOIN alerts a ON s.farm_id = a.farm_id AND s.date BETWEEN a.start_date AND a.end_date
+LEFT JOIN dedup_farms f ON s.farm_id = f.farm_id GROUP BY s.region, s.date""")
+QUALITY_BY_ARRIVAL_DAY_SQL = _with("""
+SELECT l.*, l.lines - COALESCE(kept, 0) AS duplicates, COALESCE(kept - valid, 0) AS invalid,
+       COALESCE(valid - grouped, 0) AS ungrouped, COALESCE(grouped, 0) AS usable, COALESCE(late, 0) AS late
+FROM (SELECT CAST(ingested_at AS DATE) AS arrival_date, COUNT(*) AS lines FROM scan_readings GROUP BY 1) l
+LEFT JOIN (
+  SELECT CAST(ingested_at AS DATE) AS arrival_date, COUNT(*) AS kept, COUNT(*) FILTER (ok) AS valid,
+         COUNT(*) FILTER (ok AND sensor_type IS NOT NULL AND region IS NOT NULL AND crop_type IS NOT NULL
+                          AND t.farm_id IS NOT NULL) AS grouped,
+         COUNT(*) FILTER (ok AND ingested_at > reading_ts + INTERVAL 24 HOUR) AS late
+  FROM (SELECT *, reading_value IS NOT NULL AND reading_ts IS NOT NULL AS ok FROM typed_readings) t
+  LEFT JOIN clean_farms f ON t.farm_id = f.farm_id GROUP BY 1) k USING (arrival_date)""")
+
+
+def _converted(column: str, conversion: str, test: str, source: str) -> str:
+    return f"SELECT '{column}' AS column_name, '{conversion}' AS conversion, COUNT(*) FILTER ({test}) AS cells FROM {source}"
+
+
+CONVERSION_REPORT_SQL = _with("\nUNION ALL ".join([
+    _converted("sensor_type", "recoded", "sensor_type = 'SoilM'", "dedup_readings"),
+    _converted("reading_ts", "year_repaired", "contains(reading_ts, '20023')", "dedup_readings"),
+    _converted("reading_ts", "stripped", f"regexp_matches(reading_ts, '^{_WS}|{_WS}$')", "dedup_readings"),
+    _converted("reading_value", "parsed", "reading_value IS NOT NULL", "typed_readings"),
+    _converted("reading_value", "failed", "raw_value IS NOT NULL AND reading_value IS NULL", "typed_readings"),
+    _converted("reading_ts", "parsed", "reading_ts IS NOT NULL", "typed_readings"),
+    _converted("reading_ts", "failed", "raw_ts IS NOT NULL AND reading_ts IS NULL", "typed_readings"),
+    _converted("start_date", "parsed", f"({_iso_date('start_date')}) IS NOT NULL", "dedup_farms"),
+    _converted("start_date", "failed", f"start_date IS NOT NULL AND ({_iso_date('start_date')}) IS NULL", "dedup_farms"),
+]))
+# The alerts as they stood after each week of arrivals, each compared with the week before.
+LATE_ALERT_REVISIONS_SQL = _with("""
+SELECT week AS batch_start, farm_id, change, start_date, end_date, severity FROM (
+  SELECT *, unnest(list_filter([
+    CASE WHEN is_new AND n = 0 THEN 'added' END, CASE WHEN is_new AND n > 0 AND lacking THEN 'extended' END,
+    CASE WHEN is_new AND regraded THEN 'regraded' END, CASE WHEN NOT is_new AND n = 0 THEN 'withdrawn' END,
+    CASE WHEN NOT is_new AND n > 1 THEN 'split' END, CASE WHEN NOT is_new AND n = 1 AND lacking THEN 'shortened' END
+  ], lambda x: x IS NOT NULL)) AS change
+  FROM (
+    SELECT a.is_new, a.week, a.farm_id, a.start_date, a.end_date, a.severity, COUNT(b.farm_id) AS n,
+           COALESCE(SUM(least(a.end_date, b.end_date) - greatest(a.start_date, b.start_date) + 1), 0)
+             < a.end_date - a.start_date + 1 AS lacking,
+           COALESCE(bool_or(a.severity <> b.severity), FALSE) AS regraded
+    FROM sides a LEFT JOIN sides b ON a.week = b.week AND a.is_new <> b.is_new AND a.farm_id = b.farm_id
+      AND a.start_date <= b.end_date AND b.start_date <= a.end_date
+    GROUP BY a.is_new, a.week, a.farm_id, a.start_date, a.end_date, a.severity))""", order=ARRIVAL_ORDER, extra=f"""
+weeks AS (SELECT *, row_number() OVER (ORDER BY week) AS k FROM (
+  SELECT DISTINCT CAST(date_trunc('week', ingested_at) AS DATE) AS week FROM scan_readings)),
+soil_firsts AS (
+  SELECT t.farm_id, CAST(reading_ts AS DATE) AS date, reading_value, CAST(date_trunc('week', ingested_at) AS DATE) AS since
+  FROM typed_readings t JOIN clean_farms f ON t.farm_id = f.farm_id
+  WHERE reading_value IS NOT NULL AND reading_ts IS NOT NULL AND sensor_type = 'SoilMoisture'
+    AND region IS NOT NULL AND crop_type IS NOT NULL),
+dry_as_of AS (
+  SELECT k, farm_id, date, {_round2(_mean('reading_value'))} AS mean
+  FROM soil_firsts JOIN weeks ON since <= week GROUP BY ALL HAVING {_round2(_mean('reading_value'))} < 30),
+runs_as_of AS (
+  SELECT *, date - CAST(row_number() OVER (PARTITION BY k, farm_id ORDER BY date) AS INTEGER) AS run FROM dry_as_of),
+alerts_as_of AS (
+  SELECT k, farm_id, MIN(date) AS start_date, MAX(date) AS end_date,
+         CASE WHEN {_mean('mean')} < 20 THEN 'CRITICAL' ELSE 'WARNING' END AS severity
+  FROM runs_as_of GROUP BY k, farm_id, run HAVING COUNT(*) >= 3),
+sides AS (
+  SELECT TRUE AS is_new, w.week, a.* EXCLUDE (k) FROM alerts_as_of a JOIN weeks w ON a.k = w.k
+  UNION ALL
+  SELECT FALSE, w.week, a.* EXCLUDE (k) FROM alerts_as_of a JOIN weeks w ON a.k = w.k - 1)""")

@@ -12,6 +12,8 @@ execution, which decide from measured sizes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,8 +62,8 @@ def groupable_readings(enriched: DataFrame) -> DataFrame:
     )
 
 
-def reading_partials(clean_readings: DataFrame) -> DataFrame:
-    """Unrounded sums, counts and extremes per farm, day and sensor type.
+def reading_partials(clean_readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Unrounded sums, counts and extremes per farm, day and sensor type, and per value of the columns in by.
 
     Covers every clean reading with a farm id, null sensor types included,
     so per-farm counts can be taken from it as well as daily statistics.
@@ -70,7 +72,7 @@ def reading_partials(clean_readings: DataFrame) -> DataFrame:
     return (
         clean_readings.where(F.col("farm_id").isNotNull())
         .withColumn("date", F.to_date("reading_ts"))
-        .groupBy(*DAILY_KEYS)
+        .groupBy(*DAILY_KEYS, *by)
         .agg(
             exact_sum(F.col("reading_value")).alias("_sum"),
             F.count("reading_value").alias("reading_value_count"),
@@ -81,6 +83,28 @@ def reading_partials(clean_readings: DataFrame) -> DataFrame:
     )
 
 
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """One partial per farm, day and sensor type from those of several batches.
+
+    The deviation comes from those of the parts and how far their means lie
+    apart. A group has at most one part for each batch and week of arrival.
+    """
+    n, mean = F.col("reading_value_count"), mean_from_sum(F.col("_sum"), F.col("reading_value_count"))
+    part = F.struct(n.alias("n"), mean.alias("mean"), F.col("_std").alias("std"))
+    merged = partials.groupBy(*DAILY_KEYS).agg(
+        F.sum("_sum").alias("_sum"),
+        F.sum(n).alias("reading_value_count"),
+        F.min("_min").alias("_min"),
+        F.max("_max").alias("_max"),
+        F.collect_list(part).alias("_parts"),
+    )
+    squares = F.aggregate("_parts", F.lit(0.0), lambda total, p: total
+                          + F.coalesce(p["std"] * p["std"] * (p["n"] - 1), F.lit(0.0))
+                          + p["n"] * (p["mean"] - mean) * (p["mean"] - mean))
+    std = F.when(F.size("_parts") == 1, F.col("_parts")[0]["std"]).when(n > 1, F.sqrt(squares / (n - 1)))
+    return merged.withColumn("_std", std).drop("_parts")
+
+
 def groupable_farms(clean_farms: DataFrame) -> DataFrame:
     """Farms that can head a daily row: id, region and crop all present."""
     return clean_farms.where(

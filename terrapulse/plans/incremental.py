@@ -1,31 +1,24 @@
 """Incremental maintenance of clean readings, daily metrics and alerts.
 
 Batches of raw reading lines (a group of landed files, or one streaming
-micro-batch) are applied in order to durable tables kept in one state
-folder on shared storage:
-
-- readings/: the first copy of every reading id seen so far, valid or not,
-  partitioned by reading date and tagged with its batch and attempt. It is
-  the memory of seen ids, so a later copy never replaces an earlier one, and
-  the source of the daily table.
-- daily/: the daily metrics table, partitioned by date. Each batch recomputes
-  the dates it touches from the committed readings of those dates only
-  (partition pruning) and overwrites just those date partitions, so a
-  group's value always covers every line so far.
-- attempts/: the dates each attempt touches, written before its readings, so
-  the dates of an attempt that stopped early are known without a scan.
-- alerts/: when maintained, a snapshot of the low moisture alerts per
-  batch, recomputed from the daily soil rows, so runs are extended, split,
-  regraded or withdrawn as late data arrive.
+micro-batch) are applied in order to tables in one state folder on shared
+storage. A batch only adds to them, in folders of its own:
+
+- readings/: the first copy of every reading id that is new in the batch,
+  valid or not. A later copy never replaces an earlier one.
+- partials/: sums and extremes of the batch's valid readings per farm, day,
+  sensor type and week of arrival. A row of the daily table is made of the
+  partials of all batches when it is read.
+- alerts/: when maintained, all low moisture alerts of every farm that got
+  soil readings in the batch, so runs are extended, split, regraded or
+  withdrawn as late data arrive. A farm's alerts are those of its last batch.
 - log/: one row per committed batch (batch id, attempt, files). A batch
-  counts only once its log row is written. Work of an attempt that stopped
-  before that is ignored by every reader, and its dates are recomputed by
-  the next attempt, so a restart neither loses nor double counts lines and
-  nothing has to be deleted.
-
-Within a batch the first copy per reading id is chosen by the batch's order
-columns with a partial aggregation; ids already present in committed
-readings are dropped with an anti join.
+  counts only once its log row is written. What an attempt wrote that stopped
+  before that is ignored by every reader, so a restart neither loses nor
+  double counts lines and nothing has to be deleted.
+
+The work for a batch is in proportion to the batch and the farms in it. Of the
+readings of earlier batches only the ids are read, to leave out later copies.
 """
 
 from __future__ import annotations
@@ -34,23 +27,31 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrapulse.config import DEFAULT_RULES, READING_COLUMNS, AlertRules
+from terrapulse.config import DEFAULT_RULES, READING_COLUMNS, SOIL_MOISTURE, AlertRules
 from terrapulse.operators import cleaning, daily, streaks
 from terrapulse.operators.dedup import first_per_key
-from terrapulse.sources.tables import path_exists
+from terrapulse.sources.tables import read_stored
+
+_ALERT_FIELDS = "start_date: date, end_date: date, consecutive_days: bigint, avg_moisture: double, region: string, crop_type: string, severity: string"
+SCHEMAS = {
+    "log": "batch_id bigint, attempt string, files array<string>",
+    "readings": "reading_id string, farm_id string, sensor_type string, reading_value double, "
+                "reading_ts timestamp_ntz, arrival_week date, valid boolean",
+    "partials": "farm_id string, date date, sensor_type string, arrival_week date, _sum decimal(38,6), "
+                "reading_value_count bigint, _min double, _max double, _std double",
+    "alerts": f"farm_id string, alerts array<struct<{_ALERT_FIELDS}>>",
+}
 
 
 @dataclass
 class IncrementalTables:
     """The state folder of one incrementally maintained pipeline.
 
-    Without farms only the clean readings are maintained. A batch's dates are
-    rewritten in the daily table just before the batch is committed; after a
-    stop in between, the next batch rewrites them.
+    Without farms only the clean readings are maintained. The first of the
+    order columns is the time at which a line arrived.
     """
 
     spark: SparkSession
@@ -63,172 +64,97 @@ class IncrementalTables:
     def _path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def _read(self, name: str) -> DataFrame | None:
-        path = self._path(name)
-        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
-
     # Committed state ---------------------------------------------------------
 
-    def log(self) -> DataFrame | None:
-        return self._read("log")
+    def log(self) -> DataFrame:
+        return read_stored(self.spark, self._path("log"), SCHEMAS["log"])
 
     def last_batch(self) -> int:
         """Id of the last committed batch, or -1 when none is."""
-        log = self.log()
-        if log is None:
-            return -1
-        top = log.agg(F.max("batch_id")).first()[0]
+        top = self.log().agg(F.max("batch_id")).first()[0]
         return -1 if top is None else int(top)
 
-    def done_files(self) -> DataFrame | None:
-        log = self.log()
-        return None if log is None else log.select(F.explode("files").alias("file_name"))
-
-    def _committed_attempts(self) -> DataFrame | None:
-        log = self.log()
-        return None if log is None else log.select("batch_id", "attempt")
-
-    def committed_readings(self) -> DataFrame | None:
-        """First copies of all committed batches."""
-        stored = self._read("readings")
-        attempts = self._committed_attempts()
-        if stored is None or attempts is None:
-            return None
-        return stored.join(attempts, ["batch_id", "attempt"], "left_semi")
-
-    def _stale_dates(self) -> list:
-        """Dates touched by attempts that never committed (their work is redone)."""
-        tried = self._read("attempts")
-        if tried is None:
-            return []
-        attempts = self._committed_attempts()
-        if attempts is not None:
-            tried = tried.join(attempts, ["batch_id", "attempt"], "left_anti")
-        return [r.date for r in tried.select(F.explode("dates").alias("date")).distinct().collect()]
+    def done_files(self) -> DataFrame:
+        return self.log().select(F.explode("files").alias("file_name"))
+
+    def committed(self, name: str) -> DataFrame:
+        """The rows that committed batches wrote to a table, with batch_id and attempt."""
+        stored = read_stored(self.spark, self._path(name), f"{SCHEMAS[name]}, batch_id bigint, attempt string")
+        return stored.join(self.log().select("batch_id", "attempt"), ["batch_id", "attempt"], "left_semi")
 
     def clean_readings(self) -> DataFrame:
-        committed = self.committed_readings()
-        if committed is None:
-            return self.spark.createDataFrame([], _clean_schema())
-        return committed.where("valid").select(*READING_COLUMNS)
+        return self.committed("readings").where("valid").select(*READING_COLUMNS)
 
     def daily_metrics(self) -> DataFrame:
-        table = self._read("daily")
-        if table is None:
-            return self.spark.createDataFrame([], _daily_schema())
-        return table.select(*daily.DAILY_COLUMNS)
+        return daily.daily_from_partials(daily.merge_partials(self.committed("partials")), self.farms)
 
     def alerts(self) -> DataFrame:
-        last = self.last_batch()
-        table = self._read("alerts") if last >= 0 else None
-        if table is None:
-            return self.spark.createDataFrame([], _alert_schema())
-        log = self.log().where(F.col("batch_id") == last).select("batch_id", "attempt")
-        return table.join(log, ["batch_id", "attempt"], "left_semi").select(
-            *streaks.ALERT_COLUMNS
-        )
+        last = self.committed("alerts").groupBy("farm_id").agg(F.max_by("alerts", "batch_id").alias("alerts"))
+        return last.select("farm_id", F.inline("alerts")).select(*streaks.ALERT_COLUMNS)
 
     # Applying a batch ------------------------------------------------------------
 
+    def _write(self, name: str, rows: DataFrame, batch_id: int, attempt: str) -> DataFrame:
+        """Writes an attempt's rows of a table to its own folder and returns them read back."""
+        path = f"{self._path(name)}/batch_id={batch_id}/attempt={attempt}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+
     def _commit(self, batch_id: int, attempt: str, files: Sequence[str]) -> None:
         """Marks the batch as applied; until this row exists its work is ignored."""
-        self.spark.createDataFrame(
-            [(batch_id, attempt, list(files))], "batch_id long, attempt string, files array<string>"
-        ).write.mode("append").parquet(self._path("log"))
+        self.spark.createDataFrame([(batch_id, attempt, list(files))], SCHEMAS["log"]).coalesce(1).write.mode("append").parquet(self._path("log"))
+
+    def _unseen(self, firsts: DataFrame) -> DataFrame:
+        """First copies whose reading id no committed batch has.
+
+        Committed ids are first narrowed to those in this batch: a semi join
+        whose small side (the batch's ids) the optimizer can broadcast, so the
+        committed side is scanned and filtered rather than shuffled.
+        """
+        ids = firsts.select(F.col("reading_id").alias("_id"))
+        seen = self.committed("readings").select(F.col("reading_id").alias("_seen"))
+        hits = seen.join(ids, seen["_seen"].eqNullSafe(ids["_id"]), "left_semi")
+        return firsts.join(hits, firsts["reading_id"].eqNullSafe(hits["_seen"]), "left_anti")
 
     def apply(self, batch_id: int, lines: DataFrame, files: Sequence[str] = ()) -> bool:
         """Applies one batch of scanned reading lines; False when it was already committed.
 
         lines carries the five reading columns plus the order columns.
         """
-        if batch_id <= self.last_batch():
+        last = self.last_batch()
+        if batch_id <= last:
             return False
         attempt = uuid.uuid4().hex
-        firsts = first_per_key(
-            cleaning.parse_readings(lines.select(*READING_COLUMNS, *self.order), keep_raw=False),
-            "reading_id",
-            self.order,
-        )
-        prior = self.committed_readings()
-        if prior is not None:
-            # Committed ids are first narrowed to those in this batch: a semi
-            # join whose small side (the batch's ids) the optimizer can
-            # broadcast, so the committed side is scanned and filtered
-            # rather than shuffled. The anti join then works on batch-sized
-            # inputs only.
-            batch_ids = firsts.select(F.col("reading_id").alias("_id"))
-            seen = prior.select(F.col("reading_id").alias("_seen"))
-            hits = seen.join(batch_ids, seen["_seen"].eqNullSafe(batch_ids["_id"]), "left_semi")
-            firsts = firsts.join(hits, firsts["reading_id"].eqNullSafe(hits["_seen"]), "left_anti")
-        new = firsts.select(
-            *READING_COLUMNS,
-            F.to_date("reading_ts").alias("date"),
-            cleaning.is_valid_reading().alias("valid"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            F.lit(attempt).alias("attempt"),
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # Dates are calendar days, so the list is bounded by the span of
-            # the data whatever the batch size.
-            dates = [r.date for r in new.where("valid").select("date").distinct().collect()]
-            self.spark.createDataFrame(
-                [(batch_id, attempt, dates)], "batch_id long, attempt string, dates array<date>"
-            ).write.mode("append").parquet(self._path("attempts"))
-            touched = sorted(set(dates) | set(self._stale_dates()))
-            committed = self.committed_readings()
-            # Rebalancing by date lets adaptive execution gather each date into
-            # few files and split a date that is too large for one task.
-            new.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(
-                self._path("readings")
-            )
-
-            if self.farms is None:
-                self._commit(batch_id, attempt, files)
-                return True
-            affected = new.where("valid")
-            if committed is not None:
-                affected = committed.where("valid").unionByName(affected)
-            affected = affected.where(F.col("date").isin(touched))
-            refreshed = daily.daily_metrics(affected.select(*READING_COLUMNS), self.farms)
-            (
-                refreshed.hint("rebalance", "date")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("date")
-                .parquet(self._path("daily"))
-            )
-        finally:
-            new.unpersist()
-
-        if self.maintain_alerts:
-            soil = daily.daily_soil_moisture(self.daily_metrics())
-            (
-                streaks.low_moisture_alerts(soil, self.rules)
-                .withColumn("batch_id", F.lit(batch_id).cast("long"))
-                .withColumn("attempt", F.lit(attempt))
-                .write.mode("append")
-                .partitionBy("batch_id", "attempt")
-                .parquet(self._path("alerts"))
-            )
-
+        typed = cleaning.parse_readings(lines.select(*READING_COLUMNS, *self.order), keep_raw=False)
+        firsts = first_per_key(typed, "reading_id", self.order)
+        if last >= 0:
+            firsts = self._unseen(firsts)
+        week = F.date_trunc("week", F.col(self.order[0])).cast("date")
+        new = firsts.select(*READING_COLUMNS, week.alias("arrival_week"), cleaning.is_valid_reading().alias("valid"))
+        new = self._write("readings", new, batch_id, attempt)
+        if self.farms is not None:
+            partials = daily.reading_partials(new.where("valid"), by=("arrival_week",))
+            partials = self._write("partials", partials.select(*_names("partials")), batch_id, attempt)
+            if self.maintain_alerts:
+                self._write("alerts", self._alerts_of_farms_in(partials), batch_id, attempt)
         self._commit(batch_id, attempt, files)
         return True
 
-
-def _clean_schema() -> str:
-    return ("reading_id string, farm_id string, sensor_type string, reading_value double, "
-            "reading_ts timestamp_ntz")
-
-
-def _daily_schema() -> str:
-    return ("farm_id string, date date, sensor_type string, region string, crop_type string, "
-            "reading_value_mean double, reading_value_min double, reading_value_max double, "
-            "reading_value_std double, reading_value_count bigint")
+    def _alerts_of_farms_in(self, partials: DataFrame) -> DataFrame:
+        """Per farm with soil readings in the new partials, its alerts over all batches, possibly none."""
+        is_soil = F.col("sensor_type") == SOIL_MOISTURE
+        touched = partials.where(is_soil).select("farm_id").distinct()
+        so_far = self.committed("partials").drop("batch_id", "attempt").unionByName(partials).where(is_soil)
+        soil = daily.daily_from_partials(daily.merge_partials(so_far.join(touched, "farm_id", "left_semi")), self.farms)
+        found = streaks.low_moisture_alerts(soil, self.rules)
+        alert = F.struct(*[c for c in streaks.ALERT_COLUMNS if c != "farm_id"])
+        found = found.groupBy("farm_id").agg(F.collect_list(alert).alias("alerts"))
+        none = F.array().cast(f"array<struct<{_ALERT_FIELDS}>>")
+        return touched.join(found, "farm_id", "left").select("farm_id", F.coalesce("alerts", none).alias("alerts"))
 
 
-def _alert_schema() -> str:
-    return ("farm_id string, start_date date, end_date date, consecutive_days bigint, "
-            "avg_moisture double, region string, crop_type string, severity string")
+def _names(table: str) -> list[str]:
+    return [field.split()[0] for field in SCHEMAS[table].replace("decimal(38,6)", "decimal").split(", ")]
 
 
 def refresh_daily_from_landing(
@@ -252,8 +178,7 @@ def refresh_daily_from_landing(
     landed = landing_files.where(F.col("dataset") == "sensor_readings").select("file_name", "landed_at")
     applied = 0
     while max_batches is None or applied < max_batches:
-        done = state.done_files()
-        waiting = landed if done is None else landed.join(done, "file_name", "left_anti")
+        waiting = landed.join(state.done_files(), "file_name", "left_anti")
         these = waiting.orderBy("landed_at", "file_name").limit(files_per_batch).collect()
         if not these:
             break

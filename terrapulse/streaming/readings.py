@@ -6,11 +6,13 @@ stream's own checkpoint records which files each micro-batch read; the
 tables' commit log records which micro-batches were applied, so a batch that
 is replayed after a stop is recognised and skipped, and one that stopped
 half way is redone. Late lines are never dropped: they simply update the
-dates they belong to.
+days they belong to.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from terrapulse.plans.incremental import IncrementalTables
@@ -37,11 +39,14 @@ def reading_stream(
     return scan_readings(reader.parquet(folder), keep_arrival=True)
 
 
-def run_until_caught_up(state: IncrementalTables, lines: DataFrame, checkpoint: str) -> None:
-    """Processes every line available now, in micro-batches, then stops."""
+def run_until_caught_up(
+    state: IncrementalTables, lines: DataFrame, checkpoint: str, after_batch: Callable[[], object] = lambda: None
+) -> None:
+    """Processes every line available now, in micro-batches, then stops. after_batch runs after each of them."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         state.apply(batch_id, batch)
+        after_batch()
 
     query = (
         lines.writeStream.foreachBatch(apply_batch)

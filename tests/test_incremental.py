@@ -128,3 +128,17 @@ def test_later_files_and_other_batch_sizes_lose_nothing(spark, scratch):
         applied.append(sorted(r.file_name for r in state.done_files().collect()))
     assert applied == [sorted(names[:n]) for n in (3, 4, 5, 6, 6)]
     assert sorted(r.reading_id for r in state.clean_readings().collect()) == sorted(f"R-{n}" for n in names)
+
+
+def test_batches_without_rows_alerts_or_known_farms(spark, scratch):
+    """Made-up lines: a first batch of empty files, then readings of unknown farms only, then some without an alert."""
+    farms = spark.createDataFrame([("A", "North", "Oats")], "farm_id string, region string, crop_type string")
+    schema = "reading_id string, farm_id string, sensor_type string, reading_value string, reading_ts string, at timestamp_ntz"
+    root = f"{scratch}/sparse/{uuid.uuid4().hex}"
+    state = IncrementalTables(spark=spark, root=root, farms=farms, order=("at",))
+    counts = []
+    for k, rows in enumerate([[], [("1", "Z")], [("2", "A")], []]):
+        lines = spark.createDataFrame([(*r, "SoilMoisture", "20", "01/07/2023 08:00", None) for r in rows], schema)
+        assert state.apply(k, lines)
+        counts.append((state.clean_readings().count(), state.daily_metrics().count(), state.alerts().count()))
+    assert counts == [(0, 0, 0), (1, 0, 0), (2, 1, 0), (2, 1, 0)]
