@@ -7,12 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrapulse.llm.hard_negatives import mine_hard_negatives
 from terrapulse.llm.kd_search import exact_top_k
 from terrapulse.llm.language_id import fit_languages, identify_language
+from terrapulse.llm.line_dedup import kept_lines, repeated_line_bitmaps
 from terrapulse.llm.nn_graph import nearest_by_graph
 from terrapulse.llm.packing import pack_documents
 from terrapulse.llm.piece_encoding import encode_pieces
 from terrapulse.llm.simhash import simhash_groups
+from terrapulse.llm.spelling import drop_letter, spelling_groups, word_counts
 from terrapulse.llm.substring_dedup import remove_repeated_passages
 from terrapulse.llm.token_counts import token_counts
 from terrapulse.llm.toxicity import fit_toxicity, score_toxicity
@@ -43,11 +46,15 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filter_urls(table(spark, tables_dir, "pages"), URL_RULES)
 
 
+def _in_256ths(vec: Column) -> Column:
+    """A vector's components as whole 256ths; null if one is null or not finite."""
+    fine = F.forall(vec, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.when(fine, F.transform(vec.cast("array<double>"), lambda x: F.floor(x * 256).cast("double")))
+
+
 def exact_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best whole-number inner products of every fiftieth vector, its components taken in 256ths."""
-    steps = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(x * 256).cast("double"))
-    fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = table(spark, tables_dir, "embeddings").select("vec_id", F.when(fine, steps).alias("embedding"))
+    rows = table(spark, tables_dir, "embeddings").select("vec_id", _in_256ths(F.col("embedding")).alias("embedding"))
     found = exact_top_k(rows, rows.where("vec_id % 50 = 0"), 5)
     return found.withColumn("score", F.col("score").cast("long"))
 
@@ -106,3 +113,31 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it has more than 512 tokens."""
     return token_counts(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json").decode(), limit=512)
+
+
+def line_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each document, how many go as other documents repeat them, and a digest of the rest."""
+    docs = table(spark, tables_dir, "documents")
+    found = kept_lines(docs, repeated_line_bitmaps(docs, min_docs=3, min_chars=20))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def word_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of all documents with their most frequent near spelling.
+
+    One word in 97 of a document's loses a letter before it is counted, so that
+    there are misspellings to find.
+    """
+    return spelling_groups(word_counts(table(spark, tables_dir, "documents"), drop_letter))
+
+
+def label_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector and its five nearest of the same label.
+
+    One label in seven is moved to the next, so that near vectors of another label exist.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = table(spark, tables_dir, "embeddings").select(F.col("vec_id").cast("long").alias("id"), label.cast("long").alias("label"), _in_256ths(F.col("embedding")).alias("vec"))
+    rows = rows.dropna()
+    found = mine_hard_negatives(rows, rows.where("id % 100 = 0"))
+    return found.select("anchor_id", "positive_id", "rank", "negative_id", *(F.col(c).cast("long").alias(c) for c in ("positive_score", "negative_score")))
