@@ -19,10 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrapulse.llm.memory import frugal
 from terrapulse.llm.sampling import about
 from terrapulse.llm.schema import extended
 
 UNDETERMINED = "und"
+#: Bytes of a text that are coded at once.
+PIECE_BYTES = 1 << 20
 #: Bytes of context.
 ORDER = 3
 #: Documents of each language that the trees are made from.
@@ -45,8 +48,13 @@ class LanguageModel:
     bits: np.ndarray
 
     def code_lengths(self, raw: np.ndarray) -> np.ndarray:
-        """Bits that a text's bytes take in each language."""
-        s = self.symbol[np.concatenate([np.full(ORDER, 32, np.uint8), raw])]
+        """Bits that a text's bytes take in each language. Long texts are coded piece by piece."""
+        raw = np.concatenate([np.full(ORDER, 32, np.uint8), raw])
+        return sum(self._piece(raw[at : at + PIECE_BYTES + ORDER]) for at in range(0, max(1, raw.size - ORDER), PIECE_BYTES))
+
+    def _piece(self, raw: np.ndarray) -> np.ndarray:
+        """Bits of the bytes after the first ORDER ones, which are their context."""
+        s = self.symbol[raw]
         code = s[: -ORDER].copy()
         for k in range(1, ORDER):
             code *= self.n_symbols
@@ -180,4 +188,4 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, id_col: str
             )
 
     schema = extended(docs.select(*columns), "lang_pred string, score double, bits_per_byte double")
-    return docs.select(*columns, F.col(text_col).cast("string").alias("_text")).mapInArrow(run, schema)
+    return docs.select(*columns, F.col(text_col).cast("string").alias("_text")).mapInArrow(frugal(run), schema)

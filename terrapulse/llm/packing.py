@@ -20,8 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from terrapulse.llm.memory import frugal
 from terrapulse.llm.store import stored
 from terrapulse.llm.token_cache import DroppedSpaceEncoder
+from terrapulse.llm.words import slices
 
 #: Pieces that are numbered together; there are as many parts as this needs.
 PART_ROWS = 500_000
@@ -48,28 +50,29 @@ def token_pieces(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = DroppedSpaceEncoder(tokenizer_json)
         for batch in batches:
-            rows, piece, start, ids = [], [], [], []
-            for row, text in enumerate(batch[1]):
-                tokens = encoder.encode(text.as_py() or "") + end
-                for k, at in enumerate(range(0, len(tokens), 4 * capacity)):
-                    rows.append(row)
-                    piece.append(k)
-                    start.append(at // 4)
-                    ids.append(tokens[at : at + 4 * capacity])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch[0].take(pa.array(rows, pa.int64())),
-                    pa.array(piece, pa.int32()),
-                    pa.array(start, pa.int64()),
-                    pa.array([len(x) // 4 for x in ids], pa.int64()),
-                    pa.array(ids, pa.binary()),
-                ],
-                [id_col, "piece", "start", "length", "ids"],
-            )
+            for part in slices(batch[1]):
+                rows, piece, start, ids = [], [], [], []
+                for row, text in enumerate(batch[1][part], part.start):
+                    tokens = encoder.encode(text.as_py() or "") + end
+                    for k, at in enumerate(range(0, len(tokens), 4 * capacity)):
+                        rows.append(row)
+                        piece.append(k)
+                        start.append(at // 4)
+                        ids.append(tokens[at : at + 4 * capacity])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch[0].take(pa.array(rows, pa.int64())),
+                        pa.array(piece, pa.int32()),
+                        pa.array(start, pa.int64()),
+                        pa.array([len(x) // 4 for x in ids], pa.int64()),
+                        pa.array(ids, pa.binary()),
+                    ],
+                    [id_col, "piece", "start", "length", "ids"],
+                )
 
     texts = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    return texts.mapInArrow(run, f"`{id_col}` {kind}, piece int, start long, length long, ids binary")
+    return texts.mapInArrow(frugal(run), f"`{id_col}` {kind}, piece int, start long, length long, ids binary")
 
 
 class _Plan:

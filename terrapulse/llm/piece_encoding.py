@@ -23,10 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from terrapulse.llm.memory import WordMemory, frugal
+from terrapulse.llm.words import slices
+
 SPACE = "▁"
-#: Words, and pairs of pieces, remembered at a time; a full memory is begun anew.
-CACHE_WORDS = 1_000_000
-CACHE_PAIRS = 1_000_000
+#: Pairs of pieces remembered at a time, about 100 bytes each; a full memory is begun anew.
+CACHE_PAIRS = 300_000
 
 
 class PieceEncoder:
@@ -49,7 +51,7 @@ class PieceEncoder:
         for p, k in self.pieces.items():
             self.found.add_word(p, (len(p), k))
         self.found.make_automaton()
-        self.words: dict[str, bytes] = {}
+        self.words = WordMemory()
         self.pairs: dict[tuple[int, int], bool] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -121,14 +123,7 @@ class PieceEncoder:
         if not text:
             return begin + end
         words = re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", SPACE + text.replace(" ", SPACE))
-        ids = list(map(self.words.get, words))
-        if None in ids:
-            if len(self.words) > CACHE_WORDS:
-                self.words.clear()
-            for k, known in enumerate(ids):
-                if known is None:
-                    ids[k] = self.words[words[k]] = array("I", self._word(words[k])).tobytes()
-        return b"".join([begin, *ids, end])
+        return b"".join([begin, *self.words.all(words, lambda word: array("I", self._word(word)).tobytes()), end])
 
     def decode(self, ids: bytes) -> str:
         """The text of such ids, by the library's own decoder."""
@@ -146,10 +141,11 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model)
         for batch in batches:
-            ids = [encoder.encode(t.as_py() or "") for t in batch[1]]
-            decoded = [encoder.decode(x) for x in ids]
-            yield pa.RecordBatch.from_arrays([batch[0], pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], [id_col, "ids", "decoded"])
+            for part in slices(batch[1]):
+                ids = [encoder.encode(t.as_py() or "") for t in batch[1][part]]
+                decoded = [encoder.decode(x) for x in ids]
+                yield pa.RecordBatch.from_arrays([batch[0][part], pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], [id_col, "ids", "decoded"])
 
     texts = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    return texts.mapInArrow(run, f"`{id_col}` {kind}, ids binary, decoded string")
+    return texts.mapInArrow(frugal(run), f"`{id_col}` {kind}, ids binary, decoded string")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrapulse.llm.components import connected_components
+from terrapulse.llm.memory import frugal
 from terrapulse.llm.schema import extended
 from terrapulse.llm.store import stored
 
@@ -206,7 +207,7 @@ def simhash_groups(
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.int64())], ["id", *names, "print"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), *[F.col(c).alias(n) for c, n in zip(keep, names)], F.col(text_col).cast("string").alias("text"))
-    found = stored(texts.mapInArrow(prints, extended(texts.drop("text"), "print long")), "fingerprints")
+    found = stored(texts.mapInArrow(frugal(prints), extended(texts.drop("text"), "print long")), "fingerprints")
     distinct = found.groupBy("print").agg(F.min("id").alias("first"))
     roots = connected_components(near_fingerprints(distinct.select("print"), max_bits, group_rows))
     placed = distinct.join(roots, F.col("print") == F.col("node"), "left").select("print", "first", F.coalesce("root", "print").alias("root"))

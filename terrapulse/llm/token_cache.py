@@ -17,8 +17,7 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words remembered at a time; a full memory is begun anew.
-CACHE_WORDS = 1_000_000
+from terrapulse.llm.memory import WordMemory
 
 #: Characters at which Python splits a text but the tokenizers don't.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -43,42 +42,26 @@ class DroppedSpaceEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = re.compile("|".join(re.escape(t["content"]) for t in json.loads(definition)["added_tokens"]) or r"(?!)")
         self.letters = _byte_letters()
-        self.known: dict[str, bytes] = {}
+        self.known = WordMemory()
 
     def _library(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _letters(self, run: str) -> bytes:
-        ids = self.known.get(run)
-        if ids is None:
-            piece = run if run.isascii() else "".join([self.letters[b] for b in run.encode()])
-            ids = self.known[run] = array("I", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
-        return ids
-
-    def _marks(self, run: str) -> bytes:
-        ids = self.known.get(run)
-        if ids is None:
-            ids = self.known[run] = self._library(run)
-        return ids
+        piece = run if run.isascii() else "".join([self.letters[b] for b in run.encode()])
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
 
     def _word(self, word: str) -> bytes:
         if m := self._PLAIN.fullmatch(word):
-            return self._letters(m[1].lower()) + (self._marks(m[2]) if m[2] else b"")
+            letters = self.known.one(m[1].lower(), self._letters)
+            return letters + self.known.one(m[2], self._library) if m[2] else letters
         return self._library(word)
 
     def encode(self, text: str) -> bytes:
         """All ids of a text as little-endian unsigned 32-bit integers."""
         if self.special.search(text) or _SEPARATORS.search(text):
             return self._library(text)
-        words = text.split()
-        ids = list(map(self.known.get, words))
-        if None in ids:
-            if len(self.known) > CACHE_WORDS:
-                self.known.clear()
-            for k, found in enumerate(ids):
-                if found is None:
-                    ids[k] = self.known[words[k]] = self._word(words[k])
-        return b"".join(ids)
+        return b"".join(self.known.all(text.split(), self._word))
 
 
 class SpacedEncoder:
@@ -92,38 +75,24 @@ class SpacedEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = re.compile("|".join(re.escape(t["content"]) for t in json.loads(definition)["added_tokens"]) or r"(?!)")
         self.letters = _byte_letters()
-        self.known: dict[str, int] = {}
+        self.known = WordMemory()
 
-    def _letters(self, run: str) -> int:
-        n = self.known.get(run)
-        if n is None:
-            n = self.known[run] = len(self.tokenizer.model.tokenize("".join([self.letters[b] for b in run.encode()])))
-        return n
+    def _library(self, text: str) -> int:
+        return len(self.tokenizer.encode(text, add_special_tokens=False))
 
-    def _marks(self, run: str) -> int:
-        n = self.known.get(run)
-        if n is None:
-            n = self.known[run] = len(self.tokenizer.encode(run, add_special_tokens=False))
-        return n
+    def _letters(self, run: str) -> int:
+        return len(self.tokenizer.model.tokenize("".join([self.letters[b] for b in run.encode()])))
 
     def _unit(self, unit: str) -> int:
         if m := self._PLAIN.fullmatch(unit):
-            return len(m[1]) + self._letters(m[2]) + (self._marks(m[3]) if m[3] else 0)
-        return len(self.tokenizer.encode(unit, add_special_tokens=False))
+            return len(m[1]) + self.known.one(m[2], self._letters) + (self.known.one(m[3], self._library) if m[3] else 0)
+        return self._library(unit)
 
     def count(self, text: str) -> int:
         """The number of tokens of a text, special strings in it counted as the library does."""
         if self.special.search(text) or _ODD_SPACE.search(text):
-            return len(self.tokenizer.encode(text, add_special_tokens=False))
-        units = self._UNIT.findall(text)
-        counts = list(map(self.known.get, units))
-        if None in counts:
-            if len(self.known) > CACHE_WORDS:
-                self.known.clear()
-            for k, found in enumerate(counts):
-                if found is None:
-                    counts[k] = self.known[units[k]] = self._unit(units[k])
-        return sum(counts)
+            return self._library(text)
+        return sum(self.known.all(self._UNIT.findall(text), self._unit))
 
     def ends(self, text: str) -> np.ndarray:
         """Where each token of a text ends, in characters."""

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrapulse.llm.memory import frugal
 from terrapulse.llm.token_cache import SpacedEncoder
 
 CHUNK_CHARS = 1 << 16
@@ -80,5 +81,5 @@ def token_counts(
     text = F.col(text_col).cast("string")
     texts = docs.select(F.col(id_col), text.alias("text"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"))
     kind = docs.schema[id_col].dataType.simpleString()
-    counted = texts.mapInArrow(run, f"`{id_col}` {kind}, n_bytes long, n_tokens long")
+    counted = texts.mapInArrow(frugal(run), f"`{id_col}` {kind}, n_bytes long, n_tokens long")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

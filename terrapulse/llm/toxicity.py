@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrapulse.llm.memory import frugal
 from terrapulse.llm.sampling import about
 from terrapulse.llm.schema import extended
 from terrapulse.llm.store import stored
@@ -117,6 +118,8 @@ def fit_toxicity(
     texts among all; if None, their share among the labelled ones. Without toxic
     examples every text scores 0.
     """
+    if prior is not None and not 0 < prior < 1:
+        raise ValueError(f"the share of toxic texts must lie between 0 and 1, not at {prior}")
     learn = F.lit(True) if training is None else training
     texts = docs.where(learn).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     marked = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
@@ -125,8 +128,8 @@ def fit_toxicity(
     n_texts = texts.count()
     if not n_toxic:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -500.0)
-    prior = n_toxic / n_marked if prior is None else prior
-    prior = min(max(prior, 1e-3), 0.5)
+    if prior is None:
+        prior = n_toxic / (n_marked + 1)  # less than 1, even if all are toxic
     chosen = marked.where((F.col("label") == 1) & about(positives, n_toxic, "id")).select("id")
     # The chosen ids are about as many as positives, so they go to the texts and not the texts to them.
     toxic = stored(texts.join(F.broadcast(chosen), "id").select("text"), "toxic-examples")
@@ -191,5 +194,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(score)], [*columns, "score"])
 
     schema = extended(docs.select(*columns), "score double")
-    scored = docs.select(*columns, F.col(text_col).cast("string").alias("_text")).mapInArrow(run, schema)
+    scored = docs.select(*columns, F.col(text_col).cast("string").alias("_text")).mapInArrow(frugal(run), schema)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -38,13 +38,13 @@ def url_path(url: Column) -> Column:
 
 
 def index_bytes(rules: Iterable[tuple[str, str]]) -> bytes:
-    """The rule file: entry count, number of path lengths, keys, string ends, kinds, path lengths, strings.
+    """The rule file: entry count, number of path lengths, most labels of a host, keys, string ends, kinds, path lengths, strings.
 
     Hosts are entries of their own (kind 0), so that most pages need no look at
     their path. Kind 1 allows, kind 2 blocks. Of a rule given twice the first counts.
     """
     kinds: dict[bytes, int] = {}
-    lengths = set()
+    lengths, labels = set(), 1
     for verdict, rule in rules:
         if verdict not in (ALLOW, BLOCK):
             raise ValueError(f"a rule allows or blocks, not {verdict!r}")
@@ -54,10 +54,11 @@ def index_bytes(rules: Iterable[tuple[str, str]]) -> bytes:
         kinds.setdefault(host.encode() + b"\n", 0)
         kinds.setdefault(rule.encode(), 1 if verdict == ALLOW else 2)
         lengths.add(len(slash + path))
+        labels = max(labels, host.count(".") + 1)
     entries = sorted((xxhash.xxh64_intdigest(s), s, k) for s, k in kinds.items())
     ends = np.cumsum([len(s) for _, s, _ in entries], dtype=np.int64)
     parts = [
-        np.array([len(entries), len(lengths)], np.int64),
+        np.array([len(entries), len(lengths), labels], np.int64),
         np.array([key for key, _, _ in entries], np.uint64),
         ends,
         np.array([k for _, _, k in entries], np.int64),
@@ -74,8 +75,8 @@ class RuleIndex:
 
     def __init__(self, path: str):
         raw = np.memmap(path, np.uint8, "r")
-        n, m = (int(x) for x in raw[:16].view(np.int64))
-        cut = 16 + 8 * np.array([0, n, 2 * n, 3 * n, 3 * n + m])
+        n, m, self.labels = (int(x) for x in raw[:24].view(np.int64))
+        cut = 24 + 8 * np.array([0, n, 2 * n, 3 * n, 3 * n + m])
         self.keys = raw[cut[0] : cut[1]].view(np.uint64)
         self.ends, self.kinds, self.lengths = (raw[a:b].view(np.int64) for a, b in zip(cut[1:], cut[2:]))
         self.strings = raw[cut[4] :]
@@ -103,6 +104,8 @@ class RuleIndex:
         verdicts = [ALLOW] * len(hosts)
         rows, domains = [], []
         for row, host in enumerate(hosts):
+            # No rule has more labels than this many.
+            host = ".".join(host.rsplit(".", self.labels)[-self.labels :])
             while host:
                 rows.append(row)
                 domains.append(host)
