@@ -27,20 +27,33 @@ from terrapulse.llm.toxicity import fit_toxicity, score_toxicity
 MOST_BITS = 6.0
 
 
-def _columns(docs: DataFrame) -> tuple[str, ...]:
-    return tuple(docs.columns)
+#: Holds a document's columns while an operator adds its own, whatever their names.
+ASIDE = "_document"
+
+
+def _aside(docs: DataFrame, *left_out: str) -> DataFrame:
+    """doc_id, text, and all columns but those left out as one."""
+    return docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c not in left_out)).alias(ASIDE))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the classifier doesn't find toxic."""
+    """Documents that the classifier doesn't find toxic.
+
+    Null and empty texts stay, as nothing speaks against them. Repeated rows are
+    judged alike. Columns may have any names.
+    """
     model = fit_toxicity(docs, table(spark, tables_dir, "labels"))
-    return score_toxicity(docs, model, keep=_columns(docs)).where("predicted = 0").select(docs.columns)
+    return score_toxicity(_aside(docs), model, keep=(ASIDE,)).where("predicted = 0").select(f"{ASIDE}.*")
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in one of the languages that the table names."""
-    found = identify_language(docs, fit_languages(docs), keep=_columns(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_byte") <= MOST_BITS)).select(docs.columns)
+    """Documents in one of the languages that the table names.
+
+    Null and empty texts and those without a letter go. Without any row that names
+    its language all go. Repeated rows are judged alike. Columns may have any names.
+    """
+    found = identify_language(_aside(docs), fit_languages(docs), keep=(ASIDE,))
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_byte") <= MOST_BITS)).select(f"{ASIDE}.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -61,14 +74,23 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the passages that earlier ones hold."""
-    rest = tuple(c for c in docs.columns if c not in ("text", "n_chars"))
-    cut = remove_repeated_passages(docs, keep=rest, window_words=20)
-    return cut.where("n_removed < n_words").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Documents without the passages that earlier ones hold.
+
+    A text of which nothing is left goes, as do null and empty ones. Of repeated
+    rows the first keeps its passages. n_chars, if there is one, is counted anew;
+    other columns may have any names.
+    """
+    cut = remove_repeated_passages(_aside(docs, "text"), keep=(ASIDE,), window_words=20).where("n_removed < n_words")
+    again = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cut.select(*((again[c] if c in again else F.col(f"{ASIDE}.`{c}`")).alias(c) for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every piece and its place in a sequence."""
+    """Token ids of every piece and its place in a sequence.
+
+    A null or empty text is one closing token. Repeated rows are packed each by
+    itself. Other columns than doc_id and text are ignored.
+    """
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json").decode(), END_OF_DOCUMENT, 4096)
 
 
