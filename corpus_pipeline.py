@@ -66,10 +66,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     firsts = stored(firsts, "first-copies")
     copies = groups.join(firsts, "group").groupBy("doc_id", "_row", own.eqNullSafe(F.col("first")).alias("stays")).agg(F.count("*").alias("n"))
     copies = stored(copies.withColumnsRenamed({"doc_id": "_id", "_row": "_copy"}), "near-copies")
+    # Ids of which nothing stays are told by one bit each, so their list is small enough to be sent to the texts for long.
+    ids = copies.where("_id is not null").groupBy("_id").agg(F.bool_or("stays").alias("any"))
+    bits = ids.where("not any").groupBy(F.expr("shiftright(_id, 6)").alias("_word")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(_id & 63 AS INT))")).alias("_gone"))
+    rows = rows.withColumn("_word", F.expr("shiftright(doc_id, 6)")).join(stored(bits, "gone-ids"), "_word", "left")
+    rows = rows.where("_gone is null or getbit(_gone, CAST(doc_id & 63 AS INT)) = 0").drop("_word", "_gone")
+    # The rest are ids and rows that occur several times.
+    some = copies.join(ids.where("any").select("_id"), "_id", "left_semi").union(copies.where("_id is null"))
+    some = stored(some.where("not stays or n > 1"), "repeated-ids")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_row") == F.col("_copy"))
     # A row that stays may itself be repeated; only such rows are compared whole.
-    once = rows.join(copies.where("not stays or n > 1"), same, "left_anti")
-    repeated = rows.join(copies.where("stays and n > 1"), same, "left_semi").dropDuplicates(["doc_id", "_row"])
+    once = rows.join(some, same, "left_anti")
+    repeated = rows.join(some.where("stays and n > 1"), same, "left_semi").dropDuplicates(["doc_id", "_row"])
     return once.union(repeated).select(docs.columns)
 
 
