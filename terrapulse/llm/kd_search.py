@@ -84,8 +84,9 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "v
     Both tables have id_col and vector_col. A row is no answer to a query of its
     own id. Ties go to the smaller id; with fewer than k candidates all are
     returned. Scores are sums of doubles, exact for whole numbers below 2**53.
-    Vectors that are null, hold null or non-finite components or differ in length
-    from most take no part; other columns are ignored.
+    Vectors that are null or hold null or non-finite components take no part;
+    others must all have one length. Repeated rows of one id count once. Other
+    columns are ignored.
     """
     rows = first_copies(usable_vectors(vectors, id_col, vector_col, zero=True), k + 1)
     n_shards = rows.count() // shard_rows + 1

@@ -4,8 +4,8 @@ Vectors are dealt into shards of bounded size. In each shard NN-descent starts
 from random neighbours; every round is a Spark join of the shard's graph with
 itself: parts of its nodes meet the neighbours of their neighbours, in either
 direction, and keep the nearest. Queries go to every shard in blocks and walk
-its graph greedily: the best nodes met so far are followed until none of them
-leads on.
+its graph greedily, from the nearest of many nodes that are spread over the
+shard: the best nodes met so far are followed until none of them leads on.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from terrapulse.llm.vectors import deal, first_copies, matrix, query_blocks, ran
 SHARD_ROWS = 16_384
 #: Rounds of NN-descent, and parts of a shard's graph that are improved side by side.
 ROUNDS, PARTS = 5, 4
-#: Nodes that a walk keeps in view.
-WIDTH = 160
+#: Nodes that a walk keeps in view, and spread-out nodes that it may start from.
+WIDTH, STARTS = 160, 1024
 #: Neighbours that a node keeps, and neighbours taken from each of them in a round.
 NEIGHBOURS = 32
 STEPS_ON = 12
@@ -71,16 +71,31 @@ def improve(vectors: np.ndarray, graph: np.ndarray, nodes: np.ndarray, seed: int
     return out
 
 
-def walk(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Greedy search: for each query, the width best nodes met and their scores, best first."""
+def spread_nodes(vectors: np.ndarray, n: int) -> np.ndarray:
+    """n nodes that lie far from each other: each next one is the farthest from those before it."""
+    length = (vectors**2).sum(axis=1)
+    picked = np.zeros(min(n, len(vectors)), np.int32)
+    away = np.full(len(vectors), np.inf)
+    for k in range(1, picked.size):
+        last = picked[k - 1]
+        away = np.minimum(away, length + length[last] - 2 * (vectors @ vectors[last]))
+        away[last] = -np.inf
+        picked[k] = away.argmax()
+    return picked
+
+
+def walk(vectors: np.ndarray, graph: np.ndarray, starts: np.ndarray, queries: np.ndarray, width: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Greedy search from the best of the starts: for each query, the width best nodes met and their scores, best first.
+
+    Tight groups of vectors have no links between them, so there must be a start in each.
+    """
     rng = np.random.default_rng(seed)
     n, m = len(vectors), len(queries)
-    width = min(width, n)
+    width = min(width, starts.size)
     around = np.concatenate([graph, _reverse(graph, rng)], axis=1)
-    ids = np.tile(rng.permutation(n)[:width], (m, 1))
-    scores = queries @ vectors[ids[0]].T
+    ids, scores = _best(np.tile(starts, (m, 1)), queries @ vectors[starts].T, width)
     seen = np.zeros((m, n), bool)
-    seen[:, ids[0]] = True
+    seen[:, starts] = True
     done = np.zeros((m, n), bool)
     rows = np.arange(m)
     while rows.size:
@@ -152,8 +167,9 @@ def nearest_by_graph(vectors: DataFrame, queries: DataFrame, k: int, id_col: str
     Both tables have id_col and vector_col. Every vector is in the graph of one
     shard. A row is no answer to a query of its own id; ties go to the smaller id;
     with few candidates all are returned. Scores are exact, in double precision.
-    Vectors that are null or zero, hold null or non-finite components or differ
-    in length from most take no part; other columns are ignored. A larger width
+    Vectors that are null or zero or hold null or non-finite components take no
+    part; others must all have one length. Repeated rows of one id count once.
+    Other columns are ignored. A larger width
     finds more of the true neighbours and takes longer.
     """
     rows = first_copies(usable_vectors(vectors, id_col, vector_col, zero=False), k + 1)
@@ -168,13 +184,16 @@ def nearest_by_graph(vectors: DataFrame, queries: DataFrame, k: int, id_col: str
 
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            index = [pickle.dumps((r["ids"], r["vecs"], r["graph"])) for r in batch.to_pylist()]
+            index = []
+            for r in batch.to_pylist():
+                vecs = np.frombuffer(r["vecs"], np.float64).reshape(len(r["ids"]) // 8, -1).astype(np.float32)
+                index.append(pickle.dumps((r["ids"], r["vecs"], r["graph"], spread_nodes(vecs, max(STARTS, width, k + 1)))))
             yield pa.RecordBatch.from_arrays([batch["shard"], pa.array(index, pa.binary())], ["shard", "index"])
 
     graphs = shards.join(neighbour_graph(shards, n_shards), "shard").mapInArrow(join_up, "shard int, index binary")
 
     def open_graph(index: bytes):
-        ids, vecs, graph = pickle.loads(index)
+        ids, vecs, graph, starts = pickle.loads(index)
         ids = np.frombuffer(ids, np.int64)
         vecs = np.frombuffer(vecs, np.float64).reshape(ids.size, -1)
         short, graph = vecs.astype(np.float32), np.frombuffer(graph, np.int32).reshape(ids.size, -1)
@@ -183,7 +202,7 @@ def nearest_by_graph(vectors: DataFrame, queries: DataFrame, k: int, id_col: str
             rows, found, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
             for at in range(0, own.size, 256):
                 part = slice(at, at + 256)
-                near, _ = walk(short, graph, asked[part].astype(np.float32), max(width, k + 1))
+                near, _ = walk(short, graph, starts, asked[part].astype(np.float32), max(width, k + 1))
                 score = np.matmul(vecs[near], asked[part][:, :, None])[:, :, 0]
                 score[ids[near] == own[part][:, None]] = -np.inf
                 order = np.lexsort((ids[near], -score))[:, :k]

@@ -18,9 +18,9 @@ _BLOCK = "block int, ids binary, vecs binary, kth binary, " + HITS
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str, zero: bool) -> DataFrame:
     """id and vec (doubles) of the rows that take part in a search.
 
-    Left out are vectors that are null or hold null, NaN or infinite
-    components, those of another length than most (the longer of equals), and,
-    unless zero, those of zeros only.
+    Left out are vectors that are null or hold null, NaN or infinite components
+    and, unless zero, those of zeros only. Repeated rows of one id count once;
+    vectors of different lengths are an error.
     """
     vec = F.col(vector_col).cast("array<double>")
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), vec.alias("vec"))
@@ -28,8 +28,11 @@ def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str, zero: bool)
     rows = rows.where(F.col("vec").isNotNull() & fine & F.col("id").isNotNull())
     if not zero:
         rows = rows.where(F.exists("vec", lambda x: x != 0))
-    most = rows.groupBy(F.size("vec").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return rows.where(F.size("vec") == (most["n"] if most else 0))
+    short, long = rows.agg(F.min(F.size("vec")), F.max(F.size("vec"))).first()
+    if short != long:
+        raise ValueError(f"vectors have from {short} to {long} components; all must have as many")
+    # Dealt by vector, as first_copies needs them.
+    return rows.repartition("vec").dropDuplicates(["id", "vec"])
 
 
 def first_copies(rows: DataFrame, n: int) -> DataFrame:

@@ -3,9 +3,11 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
+from terrapulse.llm import nn_graph
 from terrapulse.llm.kd_search import exact_top_k
 from terrapulse.llm.nn_graph import nearest_by_graph
 from terrapulse.llm.url_filter import filter_urls, index_bytes
@@ -21,7 +23,7 @@ def _rows(whole):
     return [(k, v.tolist(), "r", "s", "v") for k, v in enumerate(x)]
 
 
-ODD = [(9000, None), (9001, [None] * 12), (9002, [float("nan")] * 12), (9003, [float("inf")] * 12), (9004, [1.0, 2.0]), (9010, [0.0] * 12)]
+ODD = [(9000, None), (9001, [None] * 12), (9002, [float("nan")] * 12), (9003, [float("inf")] * 12), (9010, [0.0] * 12)]
 
 
 def _brute(rows, asked, k):
@@ -58,15 +60,43 @@ def test_small_and_empty_tables(spark):
         assert search(df.limit(0), df.limit(0), 5).count() == 0
 
 
-def test_graph_search_recall(spark):
-    rows = _rows(whole=False)
-    df = spark.createDataFrame(rows + [(k, v, None, None, None) for k, v in ODD], VECTORS)
-    asked = [k for k in range(0, 900, 20)]
-    want = _brute(rows, asked, 20)
-    got = _found(nearest_by_graph(df, df.where("vec_id % 20 = 0"), 20, shard_rows=400))
-    assert got.keys() == want.keys() and all(len(x) == 20 for x in got.values())
-    near = [len({v for v, _ in got[q]} & {v for v, _ in want[q]}) / 20 for q in asked]
-    assert np.mean(near) >= 0.9
+def test_repeated_rows_and_mixed_lengths(spark):
+    df = spark.createDataFrame([(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.5, 0.0]), (2, [0.5, 0.0]), (3, [1.0, 0.0])], "vec_id long, embedding array<double>")
+    for search in (exact_top_k, nearest_by_graph):
+        assert _found(search(df, df.where("vec_id = 1"), 2)) == {1: [(3, 1.0), (2, 0.5)]}
+        with pytest.raises(ValueError, match="from 1 to 2 components"):
+            search(df.union(spark.createDataFrame([(4, [1.0])], df.schema)), df, 2)
+
+
+def _vectors(kind, n=16_384):
+    """Made-up vectors of length one: random, or in 200 tight groups."""
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(n, 32))
+    if kind == "grouped":
+        x = rng.normal(size=(200, 32))[rng.integers(0, 200, n)] + 0.05 * x
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def _recall(spark, x, shard_rows):
+    df = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": list(x)}))
+    asked = list(range(0, len(x), 100))
+    got = _found(nearest_by_graph(df, df.where("vec_id % 100 = 0"), 20, shard_rows=shard_rows))
+    assert sorted(got) == asked and all(len(near) == 20 for near in got.values())
+    scores = x[asked] @ x.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    true = np.argsort(-scores, axis=1)[:, :20]
+    return np.mean([len({v for v, _ in got[q]} & set(t.tolist())) / 20 for q, t in zip(asked, true)])
+
+
+@pytest.mark.parametrize("kind, shard_rows", [("random", 20_000), ("grouped", 20_000), ("grouped", 5_000)])
+def test_graph_search_recall(spark, kind, shard_rows):
+    assert _recall(spark, _vectors(kind), shard_rows) >= 0.9
+
+
+def test_recall_comes_from_the_graph(spark, monkeypatch):
+    """Without any round of NN-descent the neighbours are random, and the walks miss most of what is near."""
+    monkeypatch.setattr(nn_graph.neighbour_graph, "__defaults__", (0,))
+    assert _recall(spark, _vectors("random"), 20_000) < 0.8
 
 
 def test_page_rules(spark):
