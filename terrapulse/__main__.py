@@ -63,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.command == "run":
             raw = RawInputs.load(spark, args.tables_dir)
         else:
-            raw = RawInputs.load_csv(spark, args.farms, args.readings, multiline=True)
+            raw = RawInputs.load_csv(spark, args.farms, args.readings)
         rules = AlertRules(args.low, args.days, args.critical)
         alerts = run_pipeline(raw, args.output_dir, rules, execution_timestamp=args.timestamp)
         print(f"{alerts.count()} low moisture alerts; outputs in {args.output_dir}")

@@ -574,7 +574,7 @@ def run_from_csv(
     spark: SparkSession, farms: str, readings: str, output_dir: str, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
     """Whole batch run from landed CSV files (files or folders); returns the alerts."""
-    return run_pipeline(RawInputs.load_csv(spark, farms, readings, multiline=True), output_dir, rules)
+    return run_pipeline(RawInputs.load_csv(spark, farms, readings), output_dir, rules)
 
 
 # Incremental and streaming ------------------------------------------------------
