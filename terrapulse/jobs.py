@@ -49,6 +49,7 @@ from terrapulse.streaming.alert_revisions import AlertRevisionLog
 from terrapulse.streaming.readings import ARRIVAL_ORDER, reading_stream, run_until_caught_up
 from terrapulse.session import fresh_state_dir
 from terrapulse.sources import sinks, tables
+from terrapulse.sources.csv import read_damaged_readings_csv
 
 
 def _written(df: DataFrame, output_dir: str | None, name: str, fmt: str = "parquet") -> DataFrame:
@@ -577,6 +578,18 @@ def run_from_csv(
     return run_pipeline(RawInputs.load_csv(spark, farms, readings), output_dir, rules)
 
 
+def load_damaged_csv(spark: SparkSession, readings: str, output_dir: str | None = None) -> DataFrame:
+    """Reading lines from CSV files (or a folder) with broken lines, which go to a quarantine instead of failing the load.
+
+    The readable lines are written as readings, the others as quarantine, below
+    output_dir or a new folder below the checkpoint folder; both are returned.
+    """
+    root = output_dir or fresh_state_dir(spark, "load_damaged_csv")
+    lines = _written(read_damaged_readings_csv(spark, readings), f"{root}/lines", "lines")
+    readable = _written(lines.where("reason is null"), f"{root}/readings", "readings")
+    return readable.union(_written(lines.where("reason is not null"), f"{root}/quarantine", "quarantine"))
+
+
 # Incremental and streaming ------------------------------------------------------
 
 # Landed files applied per batch by the incremental refresh.

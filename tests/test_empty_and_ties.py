@@ -43,6 +43,8 @@ def test_job_runs_on_empty_tables(spark, empty, name):
         assert len(rows) == 1
     elif name == "run_summary":
         assert {r.section for r in rows} == {"data_sources", "data_quality"}
+    elif name == "conversion_report":
+        assert [r.cells for r in rows] == [0] * 9
     elif name == "landing_file_profile":
         assert [(r.lines, r.header_ok) for r in rows] == [(0, True)]
     else:
