@@ -4,9 +4,9 @@ For each language, trees of byte contexts say how often each byte followed.
 A byte's code length is that under the longest context known; a byte that has
 not followed there costs an escape and is looked up one context shorter, and at
 last counts as one of 256. The counts are frozen after training, so every cost
-is fixed, and the trees are written out as a table: one row for each context and
-byte, one column for each language. A text's language is the one that codes
-it in the fewest bits.
+is fixed. Each tree is kept as sorted runs of bytes with their costs, so a model
+takes room for the contexts that its languages have and no others. A text's
+language is the one that codes it in the fewest bits.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from terrapulse.llm.memory import frugal
 from terrapulse.llm.sampling import about
 from terrapulse.llm.schema import extended
+from terrapulse.llm.words import slices, text_bytes, text_lengths
 
 UNDETERMINED = "und"
 #: Bytes of a text that are coded at once.
@@ -30,39 +31,65 @@ PIECE_BYTES = 1 << 20
 ORDER = 3
 #: Documents of each language that the trees are made from.
 TRAINING_DOCS = 2_000
-#: Numbers in the table of costs; contexts beyond it, the rarest, are left to the shorter ones.
-TABLE_CELLS = 1 << 23
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
 @dataclass
-class LanguageModel:
-    """Frozen costs: bits[state * symbols + symbol] for each language; state_of gives the state of a context's code."""
+class Level:
+    """Costs under the contexts of one length: runs are a context and the byte after it, as one number, sorted."""
 
-    languages: list[str]
-    symbol: np.ndarray
-    n_symbols: int
-    state_of: np.ndarray
+    runs: np.ndarray
     bits: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
+
+
+def _found(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of numbers in a sorted array that isn't empty, and whether they are there."""
+    at = np.minimum(np.searchsorted(known, wanted), known.size - 1)
+    return at, known[at] == wanted
 
-    def code_lengths(self, raw: np.ndarray) -> np.ndarray:
-        """Bits that a text's bytes take in each language. Long texts are coded piece by piece."""
-        raw = np.concatenate([np.full(ORDER, 32, np.uint8), raw])
-        return sum(self._piece(raw[at : at + PIECE_BYTES + ORDER]) for at in range(0, max(1, raw.size - ORDER), PIECE_BYTES))
 
-    def _piece(self, raw: np.ndarray) -> np.ndarray:
-        """Bits of the bytes after the first ORDER ones, which are their context."""
-        s = self.symbol[raw]
-        code = s[: -ORDER].copy()
-        for k in range(1, ORDER):
-            code *= self.n_symbols
-            code += s[k : k - ORDER]
-        at = self.state_of[code]
-        at *= self.n_symbols
-        at += s[ORDER:]
-        return self.bits.take(at, axis=0).sum(axis=0, dtype=np.float64)
+@dataclass
+class LanguageModel:
+    """Frozen costs of each language, from the longest contexts to the empty one."""
+
+    languages: list[str]
+    levels: list[list[Level]]
+
+    def code_lengths(self, texts: pa.Array) -> np.ndarray:
+        """Bits that each text's bytes take in each language: one row a text. Long texts are coded piece by piece."""
+        raw, at = text_bytes(texts)
+        total = np.zeros((len(texts), len(self.languages)))
+        for start in range(0, raw.size, PIECE_BYTES):
+            end = min(start + PIECE_BYTES, raw.size)
+            doc = np.repeat(np.arange(len(texts)), np.diff(np.clip(at, start, end)))
+            place = np.arange(start, end)
+            run = _LOWER[raw[start:end]].astype(np.uint32)
+            for k in range(1, ORDER + 1):
+                before = np.where(place - at[doc] >= k, _LOWER[raw[place - k]], 32)
+                run |= before.astype(np.uint32) << np.uint32(8 * k)
+            run, which = np.unique(run, return_inverse=True)
+            for k, levels in enumerate(self.levels):
+                total[:, k] += np.bincount(doc, _costs(levels, run)[which], len(texts))
+        return total
+
+
+def _costs(levels: list[Level], runs: np.ndarray) -> np.ndarray:
+    """Bits of the last byte of each run of ORDER + 1 bytes."""
+    cost = np.zeros(runs.size)
+    left = np.arange(runs.size)
+    for order, level in zip(range(ORDER, -1, -1), levels):
+        run = runs[left] & np.uint32(256 ** (order + 1) - 1)
+        at, hit = _found(level.runs, run)
+        cost[left[hit]] += level.bits[at[hit]]
+        left = left[~hit]
+        at, known = _found(level.contexts, run[~hit] >> np.uint32(8))
+        cost[left[known]] += level.escapes[at[known]]
+    cost[left] += 8
+    return cost
 
 
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,51 +108,17 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([lang] * gram.size, pa.string()), pa.array(gram), pa.array(n)], ["lang", "gram", "n"])
 
 
-def _freeze(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModel:
-    """The table of costs from each language's runs of bytes and their numbers."""
-    languages = sorted(counts)
-    grams = np.concatenate([counts[x][0] for x in languages])
-    n = np.concatenate([counts[x][1] for x in languages]).astype(np.float64)
-    lang = np.repeat(np.arange(len(languages)), [counts[x][0].size for x in languages])
-    known = np.unique(np.concatenate([grams & 255, [32]]))
-    size = known.size + 1  # the last symbol stands for every byte never seen
-    symbol = np.full(256, known.size, np.int32)
-    symbol[known] = np.arange(known.size)
-    s = [symbol[grams >> 8 * k & 255].astype(np.int64) for k in range(ORDER, -1, -1)]
-    symbol = symbol[_LOWER]
-    rows = TABLE_CELLS // (size * len(languages))
-    # Codes of the contexts of each length; the last byte is the lowest digit.
-    codes = [np.zeros_like(s[0])]
-    for k in range(ORDER):
-        codes.append(codes[-1] + s[ORDER - 1 - k] * size**k)
+def _tree(runs: np.ndarray, n: np.ndarray) -> list[Level]:
+    """A language's costs from its runs of ORDER + 1 bytes and their numbers."""
     levels = []
-    for code in codes:
-        context, inverse = np.unique(code, return_inverse=True)
-        levels.append((context, np.bincount(inverse, n)))
-    # The rarest contexts are left out; an ending of a context is never rarer than it.
-    totals = np.sort(np.concatenate([seen for _, seen in levels]))[::-1]
-    least = totals[rows] if totals.size > rows else 0
-    chance = np.full((1, size, len(languages)), 1 / 256)
-    states = np.zeros(1, np.int32)
-    for order, (context, seen) in enumerate(levels):
-        kept = context[(seen > least) | (order == 0)]
-        at = np.minimum(np.searchsorted(kept, codes[order]), max(kept.size - 1, 0))
-        mine = kept[at] == codes[order] if kept.size else np.zeros(at.size, bool)
-        cell = (at[mine] * size + s[ORDER][mine]) * len(languages) + lang[mine]
-        m = np.bincount(cell, n[mine], kept.size * size * len(languages)).reshape(kept.size, size, len(languages))
-        kinds = (m > 0).sum(axis=1, keepdims=True)
-        whole = m.sum(axis=1, keepdims=True) + kinds
-        # After an escape the next shorter context counts; one that a language lacks costs nothing.
-        shorter = chance[states[kept % size ** max(order - 1, 0)]]
-        own = np.where(whole == 0, shorter, np.where(m > 0, m, kinds * shorter) / np.maximum(whole, 1))
-        states = np.tile(states, size) if order else states
-        if order == 0:
-            chance = own
-        else:
-            states[kept] = len(chance) + np.arange(kept.size)
-            chance = np.concatenate([chance, own])
-    bits = (-np.log2(chance)).astype(np.float32).reshape(-1, len(languages))
-    return LanguageModel(languages, symbol[_LOWER], size, states, bits)
+    for order in range(ORDER, -1, -1):
+        run, which = np.unique(runs.astype(np.uint32) & np.uint32(256 ** (order + 1) - 1), return_inverse=True)
+        seen = np.bincount(which, n)
+        context, first, kinds = np.unique(run >> np.uint32(8), return_index=True, return_counts=True)
+        whole = np.log2(np.add.reduceat(seen, first) + kinds)
+        bits = np.repeat(whole, kinds) - np.log2(seen)
+        levels.append(Level(run, bits.astype(np.float32), context, (whole - np.log2(kinds)).astype(np.float32)))
+    return levels
 
 
 def fit_languages(
@@ -150,8 +143,9 @@ def fit_languages(
     sample = rows.where(about(training_docs, size, "id")).select("text", "lang")
     found = sample.mapInArrow(_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     langs = np.array(found["lang"].to_pylist(), object)
-    counts = {x: (found["gram"].to_numpy()[langs == x], found["n"].to_numpy()[langs == x]) for x in sorted(set(langs.tolist()))}
-    return _freeze(counts) if counts else None
+    runs, n = found["gram"].to_numpy(), found["n"].to_numpy()
+    languages = sorted(set(langs.tolist()))
+    return LanguageModel(languages, [_tree(runs[langs == x], n[langs == x]) for x in languages]) if languages else None
 
 
 def identify_language(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -168,20 +162,21 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, id_col: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
+            texts = batch["_text"]
             langs, scores, rates = [], [], []
-            for text in batch["_text"]:
-                text = text.as_py() or ""
-                if known is None or not any(map(str.isalpha, text)):
-                    langs.append(UNDETERMINED)
-                    scores.append(0.0)
-                    rates.append(None)
-                    continue
-                raw = np.frombuffer(text.encode(), np.uint8)
-                bits = known.code_lengths(raw)
-                best = int(bits.argmin())
-                langs.append(known.languages[best])
-                scores.append(float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()))
-                rates.append(float(bits[best] / raw.size))
+            for part in slices(texts):
+                sizes = text_lengths(texts[part])
+                costs = known.code_lengths(texts[part]) if known else [None] * sizes.size
+                for text, size, bits in zip(texts[part], sizes, costs):
+                    if known is None or not any(map(str.isalpha, text.as_py() or "")):
+                        langs.append(UNDETERMINED)
+                        scores.append(0.0)
+                        rates.append(None)
+                        continue
+                    best = int(bits.argmin())
+                    langs.append(known.languages[best])
+                    scores.append(float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()))
+                    rates.append(float(bits[best] / size))
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in columns), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(rates, pa.float64())],
                 [*columns, "lang_pred", "score", "bits_per_byte"],

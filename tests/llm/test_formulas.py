@@ -6,13 +6,15 @@ from collections import Counter, defaultdict
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
+from terrapulse.llm import language_id
 from terrapulse.llm.language_id import fit_languages
 from terrapulse.llm.packing import plan_sequences
 from terrapulse.llm.toxicity import train
 
 
-def test_code_lengths_follow_the_escape_rule(spark):
+def test_code_lengths_follow_the_escape_rule(spark, monkeypatch):
     """Made-up texts of two languages; a text's bits are worked out context by context."""
     texts = {"a": ["banana bandana", "an ant"], "b": ["kirkkoko", "ikkuna kukka"]}
     rows = [(k, t, lang) for k, (lang, t) in enumerate((lang, t) for lang, ts in texts.items() for t in ts)]
@@ -37,9 +39,22 @@ def test_code_lengths_follow_the_escape_rule(spark):
         t = "   " + text
         return sum(-math.log2(chance(t[k - 3 : k], t[k])) for k in range(3, len(t)))
 
-    for text in ("banana", "kukka ja banaani", "x", "an ant kirkko" * 20):
-        got = model.code_lengths(np.frombuffer(text.encode(), np.uint8))
-        assert np.allclose(got, [bits(text, lang) for lang in model.languages], rtol=1e-4)
+    coded = ["banana", "kukka ja banaani", "", "x", "an ant kirkko" * 20]
+    wanted = [[bits(text, lang) for lang in model.languages] for text in coded]
+    assert np.allclose(model.code_lengths(pa.array(coded)), wanted, rtol=1e-4)
+    monkeypatch.setattr(language_id, "PIECE_BYTES", 7)
+    assert np.allclose(model.code_lengths(pa.array(coded)), wanted, rtol=1e-4)
+
+
+def test_many_languages_keep_all_contexts(spark):
+    """Made-up languages of random words: each one's costs are the same alone and beside 59 others."""
+    rng = random.Random(2)
+    rows = [(k, " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(400)), f"x{k:02}") for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    texts = pa.array([text for _, text, _ in rows[:3]])
+    alone = fit_languages(docs.where("doc_id = 0")).code_lengths(texts)[:, 0]
+    together = fit_languages(docs).code_lengths(texts)
+    assert together.shape == (3, 60) and np.allclose(together[:, 0], alone) and together.argmin(axis=1).tolist() == [0, 1, 2]
 
 
 def test_training_lowers_the_corrected_risk():
