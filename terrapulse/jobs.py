@@ -10,7 +10,9 @@ file names and the calendar dates it touches).
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -45,13 +47,18 @@ from terrapulse.operators import (
 from terrapulse.plans.batch import RawInputs, clean_inputs as _clean_stage, transform
 from terrapulse.plans.full_run import run_pipeline
 from terrapulse.plans.incremental import IncrementalTables, refresh_daily_from_landing
+from terrapulse.plans.withdrawal import WithdrawableDaily
 from terrapulse.streaming.alert_revisions import AlertRevisionLog
 from terrapulse.streaming.readings import ARRIVAL_ORDER, reading_stream, run_until_caught_up
+from terrapulse.streaming.silences import SilenceWatch
 from terrapulse.session import fresh_state_dir
 from terrapulse.sources import sinks, tables
 from terrapulse.sources.csv import read_damaged_readings_csv
 
 
+StreamState = TypeVar("StreamState", IncrementalTables, SilenceWatch)
+
+
 def _written(df: DataFrame, output_dir: str | None, name: str, fmt: str = "parquet") -> DataFrame:
     """Writes a job's table (Parquet or JSON records) and returns it read back.
 
@@ -594,6 +601,8 @@ def load_damaged_csv(spark: SparkSession, readings: str, output_dir: str | None
 
 # Landed files applied per batch by the incremental refresh.
 FILES_PER_BATCH = 8
+# Arrival dates that withdraw_arrivals takes back: the first week of July 2023.
+FAULTY_ARRIVALS = tuple(date(2023, 7, day) for day in range(1, 8))
 
 
 def _incremental_state(
@@ -628,7 +637,7 @@ def incremental_daily_refresh(spark: SparkSession, tables_dir: str, state_dir: s
     return state.daily_metrics()
 
 
-def _caught_up(state: IncrementalTables, tables_dir: str, after_batch=lambda: None) -> IncrementalTables:
+def _caught_up(state: StreamState, tables_dir: str, after_batch=lambda: None) -> StreamState:
     table = tables.table_path(tables_dir, "sensor_readings")
     if tables.is_directory(state.spark, table):
         lines = reading_stream(state.spark, table)
@@ -671,6 +680,27 @@ def late_alert_revisions(
     return log.revisions()
 
 
+def sensor_outages(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Registered farms that sent nothing for over three days, from the stream of reading lines."""
+    watch = SilenceWatch(spark, state_dir or fresh_state_dir(spark, "sensor_outages"))
+    return _caught_up(watch, tables_dir).silences(cleaning.dedup_farms(tables.load_farms(spark, tables_dir)))
+
+
+def withdraw_arrivals(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, dates: Iterable[date] = FAULTY_ARRIVALS
+) -> DataFrame:
+    """Daily metrics after the lines that arrived on some dates were taken back from them.
+
+    A later call with the same state_dir takes back further dates from the same tables.
+    """
+    state = WithdrawableDaily(
+        spark, state_dir or fresh_state_dir(spark, "withdraw_arrivals"),
+        tables.load_readings(spark, tables_dir, keep_arrival=True), _clean_farms(spark, tables_dir),
+    )
+    state.withdraw(dates)
+    return state.daily_metrics()
+
+
 # Approximate profiles and learned anomalies ----------------------------------
 
 def approx_distinct_alert_farms(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -545,3 +545,13 @@ sides AS (
   SELECT TRUE AS is_new, w.week, a.* EXCLUDE (k) FROM alerts_as_of a JOIN weeks w ON a.k = w.k
   UNION ALL
   SELECT FALSE, w.week, a.* EXCLUDE (k) FROM alerts_as_of a JOIN weeks w ON a.k = w.k - 1)""")
+SENSOR_OUTAGES_SQL = _with("""
+SELECT farm_id, region, silent_from, silent_until
+FROM (SELECT farm_id, ingested_at AS silent_from,
+             lead(ingested_at) OVER (PARTITION BY farm_id ORDER BY ingested_at) AS silent_until,
+             (SELECT MAX(ingested_at) FROM scan_readings) AS latest
+      FROM scan_readings) JOIN dedup_farms USING (farm_id)
+WHERE COALESCE(silent_until, latest) > silent_from + INTERVAL 72 HOUR""")
+WITHDRAW_ARRIVALS_SQL = _with("SELECT * FROM daily", readings_from=f"""(
+  SELECT * FROM {_READINGS_WITH_LANDING}
+  WHERE CAST(ingested_at AS DATE) NOT BETWEEN DATE '2023-07-01' AND DATE '2023-07-07')""")

@@ -26,62 +26,44 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrapulse.config import DEFAULT_RULES, READING_COLUMNS, SOIL_MOISTURE, AlertRules
 from terrapulse.operators import cleaning, daily, streaks
 from terrapulse.operators.dedup import first_per_key
-from terrapulse.sources.tables import read_stored
+from terrapulse.plans.committed import CommittedTables
 
 _ALERT_FIELDS = "start_date: date, end_date: date, consecutive_days: bigint, avg_moisture: double, region: string, crop_type: string, severity: string"
-SCHEMAS = {
-    "log": "batch_id bigint, attempt string, files array<string>",
-    "readings": "reading_id string, farm_id string, sensor_type string, reading_value double, "
-                "reading_ts timestamp_ntz, arrival_week date, valid boolean",
-    "partials": "farm_id string, date date, sensor_type string, arrival_week date, _sum decimal(38,6), "
-                "reading_value_count bigint, _min double, _max double, _std double",
-    "alerts": f"farm_id string, alerts array<struct<{_ALERT_FIELDS}>>",
-}
+ALERTS_OF_FARM = f"farm_id string, alerts array<struct<{_ALERT_FIELDS}>>"
 
 
 @dataclass
-class IncrementalTables:
+class IncrementalTables(CommittedTables):
     """The state folder of one incrementally maintained pipeline.
 
     Without farms only the clean readings are maintained. The first of the
     order columns is the time at which a line arrived.
     """
 
-    spark: SparkSession
-    root: str
     farms: DataFrame | None
     order: Sequence[str]
     rules: AlertRules = DEFAULT_RULES
     maintain_alerts: bool = True
 
-    def _path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
-
-    # Committed state ---------------------------------------------------------
-
-    def log(self) -> DataFrame:
-        return read_stored(self.spark, self._path("log"), SCHEMAS["log"])
-
-    def last_batch(self) -> int:
-        """Id of the last committed batch, or -1 when none is."""
-        top = self.log().agg(F.max("batch_id")).first()[0]
-        return -1 if top is None else int(top)
+    schemas: ClassVar[dict[str, str]] = {
+        "readings": "reading_id string, farm_id string, sensor_type string, reading_value double, "
+                    "reading_ts timestamp_ntz, arrival_week date, valid boolean",
+        "partials": "farm_id string, date date, sensor_type string, arrival_week date, _sum decimal(38,6), "
+                    "reading_value_count bigint, _min double, _max double, _std double",
+        "alerts": ALERTS_OF_FARM,
+    }
 
     def done_files(self) -> DataFrame:
         return self.log().select(F.explode("files").alias("file_name"))
 
-    def committed(self, name: str) -> DataFrame:
-        """The rows that committed batches wrote to a table, with batch_id and attempt."""
-        stored = read_stored(self.spark, self._path(name), f"{SCHEMAS[name]}, batch_id bigint, attempt string")
-        return stored.join(self.log().select("batch_id", "attempt"), ["batch_id", "attempt"], "left_semi")
-
     def clean_readings(self) -> DataFrame:
         return self.committed("readings").where("valid").select(*READING_COLUMNS)
 
@@ -89,21 +71,10 @@ class IncrementalTables:
         return daily.daily_from_partials(daily.merge_partials(self.committed("partials")), self.farms)
 
     def alerts(self) -> DataFrame:
-        last = self.committed("alerts").groupBy("farm_id").agg(F.max_by("alerts", "batch_id").alias("alerts"))
-        return last.select("farm_id", F.inline("alerts")).select(*streaks.ALERT_COLUMNS)
+        return latest_alerts(self.committed("alerts"))
 
     # Applying a batch ------------------------------------------------------------
 
-    def _write(self, name: str, rows: DataFrame, batch_id: int, attempt: str) -> DataFrame:
-        """Writes an attempt's rows of a table to its own folder and returns them read back."""
-        path = f"{self._path(name)}/batch_id={batch_id}/attempt={attempt}"
-        rows.write.parquet(path)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
-
-    def _commit(self, batch_id: int, attempt: str, files: Sequence[str]) -> None:
-        """Marks the batch as applied; until this row exists its work is ignored."""
-        self.spark.createDataFrame([(batch_id, attempt, list(files))], SCHEMAS["log"]).coalesce(1).write.mode("append").parquet(self._path("log"))
-
     def _unseen(self, firsts: DataFrame) -> DataFrame:
         """First copies whose reading id no committed batch has.
 
@@ -134,7 +105,7 @@ class IncrementalTables:
         new = self._write("readings", new, batch_id, attempt)
         if self.farms is not None:
             partials = daily.reading_partials(new.where("valid"), by=("arrival_week",))
-            partials = self._write("partials", partials.select(*_names("partials")), batch_id, attempt)
+            partials = self._write("partials", partials.select(*self.columns("partials")), batch_id, attempt)
             if self.maintain_alerts:
                 self._write("alerts", self._alerts_of_farms_in(partials), batch_id, attempt)
         self._commit(batch_id, attempt, files)
@@ -146,15 +117,21 @@ class IncrementalTables:
         touched = partials.where(is_soil).select("farm_id").distinct()
         so_far = self.committed("partials").drop("batch_id", "attempt").unionByName(partials).where(is_soil)
         soil = daily.daily_from_partials(daily.merge_partials(so_far.join(touched, "farm_id", "left_semi")), self.farms)
-        found = streaks.low_moisture_alerts(soil, self.rules)
-        alert = F.struct(*[c for c in streaks.ALERT_COLUMNS if c != "farm_id"])
-        found = found.groupBy("farm_id").agg(F.collect_list(alert).alias("alerts"))
-        none = F.array().cast(f"array<struct<{_ALERT_FIELDS}>>")
-        return touched.join(found, "farm_id", "left").select("farm_id", F.coalesce("alerts", none).alias("alerts"))
+        return alerts_of_farms(touched, soil, self.rules)
+
+
+def alerts_of_farms(farm_ids: DataFrame, soil: DataFrame, rules: AlertRules) -> DataFrame:
+    """Per farm id, the list of its alerts in the daily soil table, possibly empty."""
+    alert = F.struct(*[c for c in streaks.ALERT_COLUMNS if c != "farm_id"])
+    found = streaks.low_moisture_alerts(soil, rules).groupBy("farm_id").agg(F.collect_list(alert).alias("alerts"))
+    none = F.array().cast(f"array<struct<{_ALERT_FIELDS}>>")
+    return farm_ids.join(found, "farm_id", "left").select("farm_id", F.coalesce("alerts", none).alias("alerts"))
 
 
-def _names(table: str) -> list[str]:
-    return [field.split()[0] for field in SCHEMAS[table].replace("decimal(38,6)", "decimal").split(", ")]
+def latest_alerts(per_farm: DataFrame) -> DataFrame:
+    """The alerts of every farm's last batch."""
+    last = per_farm.groupBy("farm_id").agg(F.max_by("alerts", "batch_id").alias("alerts"))
+    return last.select("farm_id", F.inline("alerts")).select(*streaks.ALERT_COLUMNS)
 
 
 def refresh_daily_from_landing(

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrapulse.plans.incremental import IncrementalTables
 from terrapulse.sources.tables import scan_readings
+from terrapulse.streaming.silences import SilenceWatch
 
 ARRIVAL_ORDER = ("ingested_at", "src_file", "src_line")
 
@@ -40,7 +41,7 @@ def reading_stream(
 
 
 def run_until_caught_up(
-    state: IncrementalTables, lines: DataFrame, checkpoint: str, after_batch: Callable[[], object] = lambda: None
+    state: IncrementalTables | SilenceWatch, lines: DataFrame, checkpoint: str, after_batch: Callable[[], object] = lambda: None
 ) -> None:
     """Processes every line available now, in micro-batches, then stops. after_batch runs after each of them."""
 
