@@ -51,7 +51,7 @@ from terrapulse.plans.withdrawal import WithdrawableDaily
 from terrapulse.streaming.alert_revisions import AlertRevisionLog
 from terrapulse.streaming.readings import ARRIVAL_ORDER, reading_stream, run_until_caught_up
 from terrapulse.streaming.silences import SilenceWatch
-from terrapulse.session import fresh_state_dir
+from terrapulse.session import fresh_state_dir, shuffle_parts
 from terrapulse.sources import sinks, tables
 from terrapulse.sources.csv import read_damaged_readings_csv
 
@@ -458,7 +458,7 @@ def alert_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = worklist.open_alerts(
         streaks.low_moisture_alerts(soil), soil, cleaning.dedup_farms(tables.load_farms(spark, tables_dir))
     )
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = shuffle_parts(spark)
     parted = _written(worklist.range_parts(found, worklist.WORST_FIRST, parts), None, "open_alerts")
     return worklist.number_rows(parted, worklist.WORST_FIRST, "priority").select(*worklist.WORKLIST_COLUMNS)
 
@@ -599,8 +599,9 @@ def load_damaged_csv(spark: SparkSession, readings: str, output_dir: str | None
 
 # Incremental and streaming ------------------------------------------------------
 
-# Landed files applied per batch by the incremental refresh.
+# Landed files applied per batch by the incremental refresh, unless so many wait that this takes more batches than BACKLOG_BATCHES.
 FILES_PER_BATCH = 8
+BACKLOG_BATCHES = 4
 # Arrival dates that withdraw_arrivals takes back: the first week of July 2023.
 FAULTY_ARRIVALS = tuple(date(2023, 7, day) for day in range(1, 8))
 
@@ -633,6 +634,7 @@ def incremental_daily_refresh(spark: SparkSession, tables_dir: str, state_dir: s
         tables.load_landing_files(spark, tables_dir),
         tables.load_readings(spark, tables_dir),
         FILES_PER_BATCH,
+        backlog_batches=BACKLOG_BATCHES,
     )
     return state.daily_metrics()
 

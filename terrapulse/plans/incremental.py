@@ -23,6 +23,7 @@ readings of earlier batches only the ids are read, to leave out later copies.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -140,6 +141,7 @@ def refresh_daily_from_landing(
     raw_lines: DataFrame,
     files_per_batch: int = 1,
     max_batches: int | None = None,
+    backlog_batches: int | None = None,
 ) -> IncrementalTables:
     """Applies every landed reading file that no committed batch has applied yet.
 
@@ -148,11 +150,16 @@ def refresh_daily_from_landing(
     lose none and repeat none. Lines take their file's landed_at: of copies in
     one batch the first in landed_at, src_file, src_line order counts, and a
     reading of an earlier batch is never replaced. max_batches stops after that
-    many batches (a later call resumes). A batch's file names (at most
-    files_per_batch of them) are pushed into the scan as a filter, so the
-    readings are not read whole for every batch.
+    many batches (a later call resumes). Every batch looks through the ids of all
+    earlier readings, so backlog_batches makes batches larger where the files
+    that wait now would otherwise take more batches than that. The range of a
+    batch's file names is pushed into the scan as a filter, so the readings are
+    not read whole for every batch.
     """
     landed = landing_files.where(F.col("dataset") == "sensor_readings").select("file_name", "landed_at")
+    if backlog_batches:
+        backlog = landed.join(state.done_files(), "file_name", "left_anti").count()
+        files_per_batch = max(files_per_batch, math.ceil(backlog / backlog_batches))
     applied = 0
     while max_batches is None or applied < max_batches:
         waiting = landed.join(state.done_files(), "file_name", "left_anti")
@@ -161,7 +168,7 @@ def refresh_daily_from_landing(
             break
         names = [r.file_name for r in these]
         times = state.spark.createDataFrame(these, landed.schema).withColumnRenamed("file_name", "src_file")
-        lines = raw_lines.where(F.col("src_file").isin(names)).join(F.broadcast(times), "src_file")
+        lines = raw_lines.where(F.col("src_file").between(min(names), max(names))).join(F.broadcast(times), "src_file")
         state.apply(state.last_batch() + 1, lines, names)
         applied += 1
     return state

@@ -28,6 +28,11 @@ def fresh_state_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def shuffle_parts(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for rows that pack so tightly that partitions merged by bytes would hold too many."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def builder(
     app_name: str = "terrapulse", master: str | None = None, shuffle_partitions: int | None = 8
 ):
