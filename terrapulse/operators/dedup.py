@@ -1,20 +1,20 @@
 """First-row-wins deduplication in file order.
 
-The first row per key is found with a grouped minimum over a struct that
-starts with the ordering columns. That is a partial aggregation: each map
-task keeps at most one row per key before the shuffle, so a key that holds
-a third of all rows (a flood of null ids, say) costs no more than any other.
-Null keys form one group, as grouping treats nulls as equal.
+Rows are dealt out by key before anything is sorted, so a task that reads much
+of a table holds none of it in memory. The rows without a key, which form one
+group and can be a large part of the lines, would all meet in one task. They are
+kept apart: their first row is found with a partial aggregation, for which every
+task keeps one row.
 
 Rows that are equal in their ordering columns are copies of one line, so the
-minimum is well defined and the result does not depend on partitioning.
+first row is well defined and the result does not depend on partitioning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FILE_ORDER = ("src_file", "src_line")
@@ -24,12 +24,22 @@ def first_per_key(df: DataFrame, key: str, order: Sequence[str] = FILE_ORDER) ->
     """One row per distinct key: the row that comes first by `order`."""
     rest = [c for c in df.columns if c != key and c not in order]
     packed = F.min(F.struct(*[F.col(c) for c in (*order, *rest)])).alias("_first")
-    return (
-        df.groupBy(key)
-        .agg(packed)
-        .select(key, *[F.col(f"_first.{c}").alias(c) for c in (*order, *rest)])
-        .select(*df.columns)
-    )
+    known = df.where(F.col(key).isNotNull()).repartition(key).groupBy(key).agg(packed)
+    without_key = df.where(F.col(key).isNull()).agg(packed).where(F.col("_first").isNotNull())
+    unpacked = [F.col(f"_first.{c}").alias(c) for c in (*order, *rest)]
+    no_key = F.lit(None).cast(df.schema[key].dataType).alias(key)
+    return known.select(key, *unpacked).union(without_key.select(no_key, *unpacked)).select(*df.columns)
+
+
+def with_copy_number(df: DataFrame, key: str, order: Sequence[str] = FILE_ORDER) -> DataFrame:
+    """All rows with `_copy`: 1 for the row of each key that comes first by `order`, more for every other."""
+    known = df.where(F.col(key).isNotNull())
+    known = known.withColumn("_copy", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    without_key = df.where(F.col(key).isNull())
+    first = without_key.agg(F.min(F.struct(*order)).alias("_kept"))  # one row
+    of_line = F.row_number().over(Window.partitionBy(*order).orderBy(*order))
+    copy = F.when(F.struct(*order) == F.col("_kept"), of_line).otherwise(2)
+    return known.union(without_key.crossJoin(F.broadcast(first)).withColumn("_copy", copy).drop("_kept"))
 
 
 def kept_positions(df: DataFrame, key: str, order: Sequence[str] = FILE_ORDER) -> DataFrame:
