@@ -21,7 +21,7 @@ from terrapulse.functions.parsing import (
     with_coerced_value,
     with_parsed_reading_ts,
 )
-from terrapulse.operators.dedup import FILE_ORDER, duplicate_rows, first_per_key
+from terrapulse.operators.dedup import FILE_ORDER, duplicate_rows, first_per_key, with_copy_number
 
 
 class InvalidFarmDateError(ValueError):
@@ -78,9 +78,9 @@ def check_farm_dates(scanned_farms: DataFrame) -> None:
 def parse_readings(scanned_readings: DataFrame, keep_raw: bool = True) -> DataFrame:
     """Scanned readings with the sensor label recoded and value and time parsed.
 
-    Parsing is a function of the row alone, so it runs on the map side, where
-    the scan is widest, before the deduplication shuffle; which copy of a
-    reading is kept is still decided by file position only. keep_raw keeps
+    Parsing is a function of the row alone, so it may run before the
+    deduplication; which copy of a reading is kept is still decided by file
+    position only. keep_raw keeps
     the raw value and time text (for quarantine reports). Columns beyond the
     five reading columns (file position, arrival time) pass through.
     """
@@ -120,52 +120,22 @@ def clean_readings(scanned_readings: DataFrame, order=FILE_ORDER, keep=()) -> Da
     return typed.where(is_valid_reading()).select(*READING_COLUMNS, *keep)
 
 
-def distinct_lines(scanned_readings: DataFrame) -> DataFrame:
-    """Distinct raw reading lines with their repeat count in `_copies`.
-
-    Identical repeated lines share a file position, so this is one row per
-    position; the shuffle is on the whole line, which is nearly unique.
-    """
-    raw = scanned_readings.select(*READING_COLUMNS, *FILE_ORDER)
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
-
-
-def kept_from_lines(lines: DataFrame) -> DataFrame:
-    """First copy per reading id among distinct lines, parsed, raw text kept, valid or not."""
-    return typed_readings(lines.drop("_copies"))
+def judged_readings(scanned_readings: DataFrame) -> DataFrame:
+    """All reading lines, parsed, raw text kept, with `_copy`: 1 for the first copy of each reading id."""
+    return with_copy_number(parse_readings(scanned_readings.select(*READING_COLUMNS, *FILE_ORDER)), "reading_id")
 
 
-def rejected_from(lines: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rejected rows from distinct lines and the kept first copies taken from them."""
-    kept = kept.select(
-        F.col("reading_id").alias("_kid"),
-        F.struct(*FILE_ORDER).alias("_kept"),
-        "reading_value", "reading_ts", "raw_value", "raw_ts", *FILE_ORDER,
-    )
+def rejected_from(judged: DataFrame) -> DataFrame:
+    """The judged lines that cleaning removes, with the reason."""
     bad_value = F.col("reading_value").isNull()
     bad_ts = F.col("reading_ts").isNull()
-    invalid = kept.where(bad_value | bad_ts).select(
-        F.col("_kid").alias("reading_id"), "src_file", "src_line", "raw_value", "raw_ts",
-        F.when(bad_value & bad_ts, "invalid_value_and_timestamp")
+    reason = (
+        F.when(F.col("_copy") > 1, "duplicate")
+        .when(bad_value & bad_ts, "invalid_value_and_timestamp")
         .when(bad_value, "invalid_value")
-        .otherwise("invalid_timestamp")
-        .alias("reason"),
-    )
-    positions = kept.select("_kid", "_kept")
-    matched = lines.join(positions, lines["reading_id"].eqNullSafe(positions["_kid"]), "inner")
-    dropped = F.col("_copies") - F.when(F.struct(*FILE_ORDER) == F.col("_kept"), 1).otherwise(0)
-    dups = (
-        matched.withColumn("_dropped", dropped)
-        .where(F.col("_dropped") > 0)
-        .select(
-            "reading_id", "src_file", "src_line",
-            F.col("reading_value").alias("raw_value"), F.col("reading_ts").alias("raw_ts"),
-            F.lit("duplicate").alias("reason"),
-            F.explode(F.sequence(F.lit(1), F.col("_dropped").cast("int"))).alias("_n"),
-        )
-        .drop("_n")
+        .when(bad_ts, "invalid_timestamp")
     )
-    return dups.unionByName(invalid)
+    return judged.select("reading_id", *FILE_ORDER, "raw_value", "raw_ts", reason.alias("reason")).where("reason is not null")
 
 
 def rejected_readings(scanned_readings: DataFrame) -> DataFrame:
@@ -175,13 +145,10 @@ def rejected_readings(scanned_readings: DataFrame) -> DataFrame:
     reading_id; the kept rows that fail parsing are invalid_value,
     invalid_timestamp or invalid_value_and_timestamp.
 
-    Both come from one table of distinct lines with their repeat counts:
-    the first copy per id is taken from it once (parsed on the way), the
-    kept line gives up its extra copies and every other line all of its
-    copies.
+    The copies of a reading are numbered where they meet, so every line is
+    shuffled once.
     """
-    lines = distinct_lines(scanned_readings)
-    return rejected_from(lines, kept_from_lines(lines))
+    return rejected_from(judged_readings(scanned_readings))
 
 
 def dropped_farm_rows(scanned_farms: DataFrame) -> DataFrame:

@@ -1,12 +1,11 @@
 """The whole batch run: load, clean, transform, and write every output.
 
 A malformed start date in a kept farm row fails the run before anything is
-written. The readings are reduced to distinct lines and deduplicated and
-parsed once; the kept first copies feed the quarantine, the quality counters
+written. The copies of each reading are numbered and all lines parsed once;
+the later copies go to the quarantine, the first ones feed the quality counters
 and, through one aggregate per farm, day and sensor type, the daily tables
-and per-farm counts. Only those two are persisted for the run (recomputed
-from lineage if an executor is lost), and the daily aggregate is far
-smaller than the readings.
+and per-farm counts. Only the judged lines and that aggregate are persisted for
+the run (recomputed from lineage if an executor is lost).
 """
 
 from __future__ import annotations
@@ -87,8 +86,8 @@ def run_pipeline(
 
     farms = cleaning.clean_farms(raw.farms)
     readings = raw.readings.select(*READING_COLUMNS, "src_file", "src_line")
-    lines = cleaning.distinct_lines(readings)
-    typed = cleaning.kept_from_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = cleaning.judged_readings(readings).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = judged.where("_copy = 1")
     clean = typed.where(cleaning.is_valid_reading()).select(*READING_COLUMNS)
     partials = daily.reading_partials(clean).persist(StorageLevel.MEMORY_AND_DISK)
     metrics = daily.daily_from_partials(partials, farms)
@@ -121,9 +120,9 @@ def run_pipeline(
             rollups.first_ten_farms(rollups.readings_per_farm_from_partials(partials)),
         )
         sinks.write_table(dashboard, out.dashboard)
-        sinks.write_table(cleaning.rejected_from(lines, typed), out.quarantine)
+        sinks.write_table(cleaning.rejected_from(judged), out.quarantine)
     finally:
-        typed.unpersist()
+        judged.unpersist()
         partials.unpersist()
         alerts.unpersist()
     return raw.readings.sparkSession.read.parquet(out.alerts_table)
