@@ -20,6 +20,7 @@ from terrapulse.config import SOIL_MOISTURE
 from terrapulse.operators.daily import groupable_farms
 from terrapulse.operators.revisions import REVISIONS, alert_revisions, alert_versions
 from terrapulse.plans.incremental import IncrementalTables
+from terrapulse.session import shuffle_parts
 from terrapulse.sources.tables import read_stored
 
 #: The step of everything that was known at the last logged week.
@@ -63,6 +64,8 @@ class AlertRevisionLog:
         if latest is None or latest < first:
             return False
         soil = partials.where((F.col("sensor_type") == SOIL_MOISTURE) & (F.col("step") <= F.lit(latest)))
+        # All that follows is by farm, and a farm has few sums for each day.
+        soil = soil.repartition(shuffle_parts(self.state.spark), "farm_id")
         touched = soil.where(F.col("step") > F.lit(BEFORE)).select("farm_id").distinct()
         soil = soil.join(touched, "farm_id", "left_semi").join(groupable_farms(self.state.farms), "farm_id")
         found = alert_revisions(alert_versions(soil, self.state.rules)).where(F.col("batch_start") > F.lit(BEFORE))
