@@ -44,6 +44,7 @@ class WithdrawableDaily(CommittedTables):
                     "reading_value_count bigint, _min double, _max double, _std double",
         "alerts": ALERTS_OF_FARM,
         "withdrawn": "arrival_date date",
+        "repeated": "reading_id string",
     }
 
     def withdrawn_dates(self) -> set[datetime.date]:
@@ -95,7 +96,10 @@ class WithdrawableDaily(CommittedTables):
         lost = counting.where(F.col("arrival_date").isin(new))
         ids = lost.select(F.col("reading_id").alias("_lost"))
         left = self.lines.where(~F.to_date("ingested_at").isin([*before, *new]))
-        left = left.join(ids, left["reading_id"].eqNullSafe(ids["_lost"]), "left_semi")
+        # Few readings have other copies; their ids, once stored, are mostly small enough to be sent to the lines.
+        again = left.select("reading_id").join(ids, left["reading_id"].eqNullSafe(ids["_lost"]), "left_semi").distinct()
+        again = self._write("repeated", again, batch_id, attempt).select(F.col("reading_id").alias("_again"))
+        left = left.join(again, left["reading_id"].eqNullSafe(again["_again"]), "left_semi")
         restored = self._write("readings", self._first_copies(left), batch_id, attempt)
 
         touched = self._sums(lost.unionByName(restored)).select(*daily.DAILY_KEYS)
