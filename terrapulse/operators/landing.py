@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from terrapulse.config import READING_COLUMNS
 from terrapulse.operators.cleaning import clean_readings
+from terrapulse.session import shuffle_parts
 
 READINGS_DATASET = "sensor_readings"
 
@@ -38,12 +39,14 @@ def reading_file_checks(landing_files: DataFrame) -> DataFrame:
 def landing_file_profile(landing_files: DataFrame, scanned_readings: DataFrame) -> DataFrame:
     """Per landed reading file: lines received, distinct reading ids and header check.
 
-    Lines are counted per file with a partial aggregation before they meet
-    the manifest, so the join sees one row per file.
+    Lines are counted per file before they meet the manifest, so the join sees
+    one row per file. They are first dealt out by file and id, as hardly any id
+    repeats within a file and no task has to remember those of all it reads.
     """
-    per_file = scanned_readings.groupBy(F.col("src_file").alias("file_name")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("reading_id").alias("reading_ids"),
+    parts = shuffle_parts(scanned_readings.sparkSession)
+    ids = scanned_readings.select(F.col("src_file").alias("file_name"), "reading_id").repartition(parts, "file_name", "reading_id")
+    per_file = ids.groupBy("file_name", "reading_id").agg(F.count("*").alias("lines")).groupBy("file_name").agg(
+        F.sum("lines").alias("lines"), F.count("reading_id").alias("reading_ids")
     )
     checks = reading_file_checks(landing_files)
     return checks.join(per_file, "file_name", "left").select(
