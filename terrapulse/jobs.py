@@ -11,6 +11,7 @@ file names and the calendar dates it touches).
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date, datetime
 from typing import TypeVar
 
@@ -234,9 +235,11 @@ def transform_bundle(
     The merged readings and the alerts are written as tables below output_dir
     (or a new folder below the checkpoint folder).
     """
-    bundle = transform(_clean_stage(_raw(spark, tables_dir)), rules)
+    stage = _clean_stage(_raw(spark, tables_dir))
     root = output_dir or fresh_state_dir(spark, "transform_bundle")
-    sinks.write_table(bundle.merged, f"{root}/merged_readings")
+    merged = _written(daily.enrich_readings(stage.readings, stage.farms), f"{root}/merged_readings", "merged_readings")
+    # Every clean reading is in the merged table once, so cleaning need not run again for each output.
+    bundle = transform(replace(stage, readings=merged.select(*READING_COLUMNS)), rules)
     sinks.write_table(bundle.low_moisture_alerts, f"{root}/low_moisture_alerts")
     return bundle.daily_soil_moisture.unionByName(bundle.daily_temperature)
 
