@@ -73,7 +73,8 @@ def reading_partials(clean_readings: DataFrame, by: Sequence[str] = ()) -> DataF
     return (
         clean_readings.where(F.col("farm_id").isNotNull())
         .withColumn("date", F.to_date("reading_ts"))
-        .repartition(*DAILY_KEYS, *by)  # first, as few readings of a task share a farm and day
+        # First, as few readings of a task share a farm and day.
+        .repartition(shuffle_parts(clean_readings.sparkSession), *DAILY_KEYS, *by)
         .groupBy(*DAILY_KEYS, *by)
         .agg(
             exact_sum(F.col("reading_value")).alias("_sum"),

@@ -60,6 +60,13 @@ def test_daily_sums_are_not_built_by_the_tasks_that_read(spark):
     assert "Aggregate" not in _before_shuffle(daily.reading_partials(clean), "farm_id")
 
 
+def test_daily_sums_are_built_in_all_shuffle_partitions(spark):
+    """Partitions merged by bytes would hold too many sums, as readings pack tightly."""
+    clean = spark.createDataFrame([], "farm_id string, sensor_type string, reading_value double, reading_ts timestamp_ntz")
+    dealt = _plan(daily.reading_partials(clean)).split("Exchange hashpartitioning(farm_id", 1)[1].split("\n", 1)[0]
+    assert f", {spark.conf.get('spark.sql.shuffle.partitions')}), REPARTITION_BY_NUM" in dealt
+
+
 def test_file_profile_counts_ids_after_dealing_them_out(spark, lines):
     files = spark.createDataFrame(
         [("a", "sensor_readings", None, ["reading_id"])], "file_name string, dataset string, landed_at timestamp_ntz, header array<string>"
